@@ -9,7 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ledgerflow") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ledgerflow", driver_memory: str = "8g"
+) -> SparkSession:
     """Session with adaptive execution on, for local runs and tests.
 
     On a cluster, submit with the cluster's own settings instead; nothing in the
@@ -18,6 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

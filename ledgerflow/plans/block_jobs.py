@@ -14,6 +14,7 @@ from ledgerflow.operators.blocks import audit, chains, lifecycle, status
 from ledgerflow.plans import collection
 from ledgerflow.session import shared_output_dir
 from ledgerflow.sources import ingest
+from ledgerflow.streaming import collection as stream
 from ledgerflow.sources.snapshots import read_version, write_version
 from ledgerflow.sources.tables import Tables
 
@@ -199,3 +200,16 @@ def process_collection_orders(spark: SparkSession, root: str, out_dir: str | Non
     out = out_dir or shared_output_dir(spark, "process_collection_orders")
     write_version(spark, out, 1, run.tables())
     return read_version(spark, out, 1, "results")
+
+
+def stream_collection_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The order log read as a stream (all available files), then the results from its state."""
+    t = Tables(spark, root)
+    out = out_dir or shared_output_dir(spark, "stream_collection_orders")
+    q = stream.start_collection_stream(
+        spark, f"{root}/collection_orders.parquet", f"{out}/state", f"{out}/checkpoint",
+        t.fund_blocks, t.message_lines, t.account_numbers, t.contracts, t.block_movements,
+    )
+    q.awaitTermination()
+    run = stream.collection_stream_run(spark, f"{out}/state", t.message_lines, t.account_numbers, t.contracts, t.block_movements)
+    return run.results

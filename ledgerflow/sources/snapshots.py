@@ -14,24 +14,24 @@ from pyspark.sql import functions as F
 MARKER = "_COMMITTED"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     fs.create(p, True).close()
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]

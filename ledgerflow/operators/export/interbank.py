@@ -104,18 +104,25 @@ def interbank_payer_inn(orders: DataFrame, order_ops: DataFrame, tax_details: Da
     return j.select("id", inn.alias("payer_inn"), emitted.alias("emitted"))
 
 
-def enrich_tax_details(orders: DataFrame, order_ops: DataFrame, tax_details: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
+def enrich_tax_details(
+    orders: DataFrame,
+    order_ops: DataFrame,
+    tax_details: DataFrame,
+    dictionary: DataFrame | None = None,
+    summary: DataFrame | None = None,
+) -> DataFrame:
     """Twelve tax fields of each order's tax row, or NULL when it has none.
 
     The budget-code text comes from the dictionary (type 96), a period '0' prints as
     00.00.0000, a missing date prints 00 for customs payments and 0 otherwise, and a
     missing bill id prints 0. ``tax_rows`` tells whether the lookup is unique.
+    ``summary`` is ``tax_summary`` of the same orders, when the caller already has it.
     """
     spark = orders.sparkSession
     if dictionary is None:
         dictionary = spark.createDataFrame([], "id bigint, ntype string, name string")
     codes = dictionary.where(F.col("ntype") == "96").groupBy(F.col("id").alias("kbk_key")).agg(F.min("name").alias("kbk_text"))
-    s = tax_summary(orders, order_ops, tax_details).select("order_id", "tax_rows", "tax")
+    s = (summary if summary is not None else tax_summary(orders, order_ops, tax_details)).select("order_id", "tax_rows", "tax")
     j = orders.select("id").join(s, F.col("id") == F.col("order_id"), "left").join(
         codes, F.col("tax.kbk_id") == F.col("kbk_key"), "left"
     )

@@ -145,27 +145,30 @@ def enrich(inp: ExportInputs, e: DataFrame, cfg: ExportConfig, now: dt.datetime)
     e = e.withColumn("doc_kind", kind).withColumn("posting_date", prepare.posting_date_column())
     e = prepare.enrich_branches(e, inp.get("branches"), cfg)
 
-    nums = prepare.resolve_doc_numbers(e.drop("doc_kind", "posting_date"), inp.order_ops).select(
+    # The rendered orders' operation rows and tax summary feed several lookups: compute
+    # them once.
+    ids = e.select("id")
+    ops = prepare.order_numbers(ids, inp.order_ops).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = interbank.tax_summary(ids, ops, inp.tax_details).persist(StorageLevel.MEMORY_AND_DISK)
+    nums = prepare.resolve_doc_numbers(e.drop("doc_kind", "posting_date"), ops).select(
         "id", "doc_num", "display_num", F.col("outcome").alias("num_outcome")
     )
-    tax = interbank.enrich_tax_details(e.select("id"), inp.order_ops, inp.tax_details, inp.get("dictionary"))
-    bills = interbank.tax_summary(e.select("id"), inp.order_ops, inp.tax_details).select(
-        F.col("order_id").alias("id"), "bill_rows", "bill_value"
-    )
-    posts = interbank.enrich_postings(e.select("id"), inp.order_ops, inp.get("postings"), inp.get("posting_accounts"))
-    details = interbank.enrich_payment_details(e.select("id"), inp.order_ops, inp.get("payment_details"))
+    tax = interbank.enrich_tax_details(ids, ops, inp.tax_details, inp.get("dictionary"), summary=summary)
+    bills = summary.select(F.col("order_id").alias("id"), "bill_rows", "bill_value")
+    posts = interbank.enrich_postings(ids, ops, inp.get("postings"), inp.get("posting_accounts"))
+    details = interbank.enrich_payment_details(ids, ops, inp.get("payment_details"))
     ident = interbank.enrich_payer_identity(e.select("id", "pyr_np_ls"), inp.get("parties"))
     names = interbank.normalised_names(e.select("id", "pyr_np_fio"), inp.get("party_names"))
     newrec = interbank.flag_new_recipients(o).select("id", "new_recipient")
     if inp.movements is not None:
-        transfers = interbank.block_transfer_counts(e.select("id"), inp.order_ops, inp.movements).select("id", "operation_code")
+        transfers = interbank.block_transfer_counts(ids, ops, inp.movements).select("id", "operation_code")
     else:
         transfers = e.select("id", F.lit("1").alias("operation_code"))
     # Margin orders are found among all orders, not only the rendered ones.
     attached = fx.attach_margin_orders(o, inp.order_ops, inp.fx_links).join(e.select("id"), "id", "left_semi")
     results = fx.fx_result_accounts(e, inp.get("fx_settings"), inp.get("accounts"), inp.get("account_attrs"), F.col("branch_key"), cfg)
     comp = fx.fx_compensation_account(o, inp.order_ops, inp.get("postings"), inp.get("accounts"), inp.get("ledger_classes"))
-    cash_syms = fx.fx_cash_symbols(e.select(*o.columns), inp.order_ops, inp.get("postings"), inp.get("dictionary")).select(
+    cash_syms = fx.fx_cash_symbols(e.select(*o.columns), ops, inp.get("postings"), inp.get("dictionary")).select(
         "id", F.col("cash_sym").alias("fx_cash_sym")
     )
 
@@ -289,7 +292,8 @@ def export_payment_orders(
     ensure_checkpoint_dir(inp.orders.sparkSession)
     gates = gate_requests(inp, req, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     # The rendered orders feed a dozen lookups and the enriched rows feed five layouts:
-    # checkpointing both keeps each plan small and lets a lost executor resume from them.
+    # checkpointing both to the shared checkpoint folder keeps every plan small and lets
+    # a job that lost executors resume from them instead of from the inputs.
     e = rendered_orders(inp, gates, cfg).checkpoint()
     j = enrich(inp, e, cfg, now).checkpoint()
     c = {

@@ -81,3 +81,9 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFram
     marked = changes.select(*[F.col(c) for c in snapshot.columns], F.lit(True).alias("_changed"))
     kept = snapshot.join(changes.select(key), key, "left_anti")
     return kept.unionByName(marked.drop("_changed"))
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and read it back: a cut in the lineage that costs one pass."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""The order log against a sequential reference: one order at a time, in event order."""
+"""The order log against a sequential model: one order at a time, in event order."""
 
 from __future__ import annotations
 
@@ -79,7 +79,7 @@ def _inputs(spark):
 
 
 def _sequential(orders, lines, numbers, contracts, blocks, base):
-    """Reference: apply the orders one at a time in (event_time, request_id) order."""
+    """Model: apply the orders one at a time in (event_time, request_id) order."""
     acct = {}
     for r in lines:
         if r.tag == TAG:

@@ -259,22 +259,24 @@ def interbank_payer_name_column(budget: Column, norm: Column, has_inn: Column, a
     return F.when(budget, budget_name).otherwise(raw)
 
 
-def flag_new_recipients(orders: DataFrame, cfg: ExportConfig = DEFAULT_EXPORT) -> DataFrame:
+def flag_new_recipients(orders: DataFrame, cfg: ExportConfig = DEFAULT_EXPORT, candidates: DataFrame | None = None) -> DataFrame:
     """Large interbank payments to a monitored account that nobody paid in the past year.
 
     History is the order table itself. Per (bank, account) the distinct payment days
     are few (bounded by the calendar, however hot the account), so the latest earlier
     day is a ``lag`` over them; an order is new when that day is missing or more than
-    365 days back. Same-day payments do not count.
+    365 days back. Same-day payments do not count. With ``candidates`` (ids of the
+    orders being exported) only those orders are flagged, and only the history of
+    their recipients is read.
     """
-    days = (
-        orders.where(F.col("rcp_bik").isNotNull() & F.col("rcp_ls").isNotNull() & F.col("od").isNotNull())
-        .select("rcp_bik", "rcp_ls", "od")
-        .distinct()
-    )
+    o = orders.where(doc_kind_column() == INTERBANK).select("id", "rcp_bik", "rcp_ls", "od", "rcp_amount", "rcp_cur")
+    history = orders.where(F.col("rcp_bik").isNotNull() & F.col("rcp_ls").isNotNull() & F.col("od").isNotNull())
+    if candidates is not None:
+        o = o.join(candidates.select("id"), "id", "left_semi")
+        history = history.join(o.select("rcp_bik", "rcp_ls").distinct(), ["rcp_bik", "rcp_ls"], "left_semi")
+    days = history.select("rcp_bik", "rcp_ls", "od").distinct()
     w = Window.partitionBy("rcp_bik", "rcp_ls").orderBy("od")
     prev = days.select("rcp_bik", "rcp_ls", "od", F.lag("od").over(w).alias("prev_od"))
-    o = orders.where(doc_kind_column() == INTERBANK).select("id", "rcp_bik", "rcp_ls", "od", "rcp_amount", "rcp_cur")
     j = o.join(prev, ["rcp_bik", "rcp_ls", "od"], "left")
     known = F.coalesce(F.col("prev_od") >= F.date_sub(F.col("od"), cfg.history_days), F.lit(False))
     flag = (

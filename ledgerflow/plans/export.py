@@ -159,7 +159,7 @@ def enrich(inp: ExportInputs, e: DataFrame, cfg: ExportConfig, now: dt.datetime)
     details = interbank.enrich_payment_details(ids, ops, inp.get("payment_details"))
     ident = interbank.enrich_payer_identity(e.select("id", "pyr_np_ls"), inp.get("parties"))
     names = interbank.normalised_names(e.select("id", "pyr_np_fio"), inp.get("party_names"))
-    newrec = interbank.flag_new_recipients(o).select("id", "new_recipient")
+    newrec = interbank.flag_new_recipients(o, cfg, candidates=ids).select("id", "new_recipient")
     if inp.movements is not None:
         transfers = interbank.block_transfer_counts(ids, ops, inp.movements).select("id", "operation_code")
     else:
@@ -167,7 +167,8 @@ def enrich(inp: ExportInputs, e: DataFrame, cfg: ExportConfig, now: dt.datetime)
     # Margin orders are found among all orders, not only the rendered ones.
     attached = fx.attach_margin_orders(o, inp.order_ops, inp.fx_links).join(e.select("id"), "id", "left_semi")
     results = fx.fx_result_accounts(e, inp.get("fx_settings"), inp.get("accounts"), inp.get("account_attrs"), F.col("branch_key"), cfg)
-    comp = fx.fx_compensation_account(o, inp.order_ops, inp.get("postings"), inp.get("accounts"), inp.get("ledger_classes"))
+    margins = o.join(attached.select(F.col("margin_id").alias("id")).where(F.col("id").isNotNull()), "id", "left_semi")
+    comp = fx.fx_compensation_account(margins, inp.order_ops, inp.get("postings"), inp.get("accounts"), inp.get("ledger_classes"))
     cash_syms = fx.fx_cash_symbols(e.select(*o.columns), ops, inp.get("postings"), inp.get("dictionary")).select(
         "id", F.col("cash_sym").alias("fx_cash_sym")
     )

@@ -137,8 +137,13 @@ def rendered_orders(inp: ExportInputs, gates: DataFrame, cfg: ExportConfig) -> D
     return enriched.unionByName(e.where(F.col("redirected")))
 
 
-def enrich(inp: ExportInputs, e: DataFrame, cfg: ExportConfig, now: dt.datetime) -> DataFrame:
-    """Every lookup the layouts need, joined to the rendered orders by id."""
+def enrich(
+    inp: ExportInputs, e: DataFrame, cfg: ExportConfig, now: dt.datetime, links: DataFrame | None = None
+) -> DataFrame:
+    """Every lookup the layouts need, joined to the rendered orders by id.
+
+    ``links`` is ``attach_margin_orders`` over all orders, when the caller has it.
+    """
     o = inp.orders
     spark = o.sparkSession
     kind = prepare.doc_kind_column()
@@ -165,7 +170,9 @@ def enrich(inp: ExportInputs, e: DataFrame, cfg: ExportConfig, now: dt.datetime)
     else:
         transfers = e.select("id", F.lit("1").alias("operation_code"))
     # Margin orders are found among all orders, not only the rendered ones.
-    attached = fx.attach_margin_orders(o, inp.order_ops, inp.fx_links).join(e.select("id"), "id", "left_semi")
+    if links is None:
+        links = fx.attach_margin_orders(o, inp.order_ops, inp.fx_links)
+    attached = links.join(e.select("id"), "id", "left_semi")
     results = fx.fx_result_accounts(e, inp.get("fx_settings"), inp.get("accounts"), inp.get("account_attrs"), F.col("branch_key"), cfg)
     margins = o.join(attached.select(F.col("margin_id").alias("id")).where(F.col("id").isNotNull()), "id", "left_semi")
     comp = fx.fx_compensation_account(margins, inp.order_ops, inp.get("postings"), inp.get("accounts"), inp.get("ledger_classes"))
@@ -296,7 +303,9 @@ def export_payment_orders(
     # checkpointing both to the shared checkpoint folder keeps every plan small and lets
     # a job that lost executors resume from them instead of from the inputs.
     e = rendered_orders(inp, gates, cfg).checkpoint()
-    j = enrich(inp, e, cfg, now).checkpoint()
+    # Conversion to margin links are needed by the enrichment and by the status changes.
+    links = fx.attach_margin_orders(inp.orders, inp.order_ops, inp.fx_links).persist(StorageLevel.MEMORY_AND_DISK)
+    j = enrich(inp, e, cfg, now, links).checkpoint()
     c = {
         "doc_num": F.col("doc_num"),
         "posting_date": F.col("posting_date"),
@@ -343,12 +352,18 @@ def export_payment_orders(
     registry = written.select(
         "order_id", "file_name", F.substring(F.col("text"), 1, cfg.registry_max_chars).alias("file_text")
     )
-    statuses = export_statuses(inp, outcomes, now, cfg)
+    statuses = export_statuses(inp, outcomes, now, cfg, links)
     rejects = outcomes.where(F.col("outcome") == REJECTED).select("order_id", "doc_id", "doc_kind", "reason")
     return ExportRun(outcomes=outcomes, documents=written.where(F.col("doc_kind").isNotNull()), registry=registry, statuses=statuses, rejects=rejects)
 
 
-def export_statuses(inp: ExportInputs, outcomes: DataFrame, now: dt.datetime, cfg: ExportConfig = DEFAULT_EXPORT) -> DataFrame:
+def export_statuses(
+    inp: ExportInputs,
+    outcomes: DataFrame,
+    now: dt.datetime,
+    cfg: ExportConfig = DEFAULT_EXPORT,
+    links: DataFrame | None = None,
+) -> DataFrame:
     """New status and note of every order the run touches.
 
     Held orders get 1, every other requested order 2; when a conversion is written
@@ -369,7 +384,9 @@ def export_statuses(inp: ExportInputs, outcomes: DataFrame, now: dt.datetime, cf
         F.lit(1).alias("rank"),
     )
     exported = outcomes.where(F.col("outcome") == EXPORTED)
-    attached = fx.attach_margin_orders(o, inp.order_ops, inp.fx_links).where(F.col("margin_id").isNotNull())
+    if links is None:
+        links = fx.attach_margin_orders(o, inp.order_ops, inp.fx_links)
+    attached = links.where(F.col("margin_id").isNotNull())
     # Conversion written: the leg that was not requested gets 3.
     pair_leg = (
         exported.join(attached, F.col("doc_id") == F.col("id"))

@@ -6,17 +6,19 @@ the documents are hash-partitioned by target path, so every file is written by
 exactly one task, sorted by path and order id within the partition, encoded with
 CP866 ('?' for a character the code page lacks) and written to a temporary name that
 is renamed into place. A retried task rewrites its own temporary file, so losing an
-executor never leaves a half-written or doubled file. ``root`` must be a file system
-every executor sees (a shared mount on a cluster).
+executor never leaves a half-written or doubled file. ``root`` is a path or URI
+(``file:``, ``hdfs://``, ``s3://``, ...) that every executor can reach; it is opened
+through Arrow's file systems, so no shared POSIX mount is needed on a cluster.
 """
 
 from __future__ import annotations
 
-import os
+import posixpath
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ def encode_document(text: str) -> bytes:
 
 def _writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = pafs.FileSystem.from_uri(root)
         open_path = None
         handle = None
         tmp = None
@@ -43,20 +46,20 @@ def _writer(root: str):
             nonlocal handle
             if handle is not None:
                 handle.close()
-                os.replace(tmp, open_path)
+                filesystem.move(tmp, open_path)
                 out.append((cur_dir, cur_name, open_path, count, size))
                 handle = None
 
         cur_dir = cur_name = None
         for pdf in batches:
             for directory, name, text in zip(pdf["directory"], pdf["file_name"], pdf["text"]):
-                path = os.path.join(root, directory, name)
+                path = posixpath.join(base, directory, name)
                 if path != open_path:
                     close()
-                    os.makedirs(os.path.join(root, directory), exist_ok=True)
+                    filesystem.create_dir(posixpath.join(base, directory), recursive=True)
                     open_path, cur_dir, cur_name = path, directory, name
                     tmp = f"{path}.tmp-{uuid.uuid4().hex}"
-                    handle = open(tmp, "wb")
+                    handle = filesystem.open_output_stream(tmp)
                     count = size = 0
                 data = encode_document(text)
                 handle.write(data)

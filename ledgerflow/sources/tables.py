@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,8 +108,10 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def table_exists(root: str, name: str) -> bool:
-    path = os.path.join(root, f"{name}.parquet")
-    return os.path.exists(path)
+    """Whether ``<root>/<name>.parquet`` exists; ``root`` may be a local path or a URI."""
+    filesystem, base = pafs.FileSystem.from_uri(root)
+    info = filesystem.get_file_info(f"{base.rstrip('/')}/{name}.parquet")
+    return info.type != pafs.FileType.NotFound
 
 
 @dataclass

@@ -238,3 +238,44 @@ def test_budget_codes_get_one_id_each(spark):
     dictionary = table(spark, "dictionary", [{"id": 40, "ntype": "96", "name": "B"}])
     again = {r.kbk: r.code_id for r in L.register_budget_codes(orders, dictionary).collect()}
     assert again["B"] == 40 and min(v for k, v in again.items() if k != "B") > 40
+
+
+def test_resolve_audit_matches_brute_force(spark):
+    """Each shared create-step row takes the newest outcome at or after it; others resolve alone."""
+    from ledgerflow.operators.blocks import audit as A
+
+    t0 = dt.datetime(2025, 1, 1)
+    events = [
+        # (request_id, type_oper, minutes, dogid, uuid)
+        (1, A.ADD_BLOCK, 0, 500, "u1"),
+        (2, A.ADD_BLOCK, 1, 500, "u1"),
+        (3, A.ADD_BLOCK, 2, 500, "u1"),
+        (4, A.ADD_BLOCK, 3, 500, "u1"),
+        (5, A.ADD_BLOCK, 3, 500, "u2"),
+        (6, A.ADD_BLOCK, 4, 500, None),
+        (7, A.ADD_BLOCK, 4, None, "u1"),
+        (8, A.PAYEE_DETAILS, 1, 500, "u1"),
+        (9, A.PAYEE_DETAILS, 5, 500, "u1"),
+        (10, "CORRECTION", 0, 500, "u1"),
+        (11, "CORRECTION", 9, 500, "u1"),
+        (12, A.ADD_BLOCK, 6, 501, "u1"),
+    ]
+    outcomes = [(2, A.ADD_BLOCK, "ERROR", "e2"), (3, A.ADD_BLOCK, "SUCCESS", "s3"), (6, A.ADD_BLOCK, "ERROR", "e6"),
+                (8, A.PAYEE_DETAILS, "SUCCESS", "p8"), (10, "CORRECTION", "SUCCESS", "c10"), (12, A.ADD_BLOCK, "SUCCESS", "s12")]
+    erows = [(r, k, t0 + dt.timedelta(minutes=m), d, u, "WAIT", "waiting") for r, k, m, d, u in events]
+    edf = spark.createDataFrame(
+        erows, "request_id long, type_oper string, event_date timestamp, dogid long, uuid string, status string, text string"
+    )
+    odf = spark.createDataFrame(outcomes, "request_id long, type_oper string, status string, text string")
+    got = {(r.request_id, r.type_oper): (r.status, r.text) for r in A.resolve_audit(edf, odf).collect()}
+
+    out = {(r, k): (s, t) for r, k, s, t in outcomes}
+    expected = {}
+    for r, k, m, d, u in events:
+        if k in A.CREATE_STEPS and d is not None and u is not None:
+            later = [(m2, r2) for r2, k2, m2, d2, u2 in events if (k2, d2, u2) == (k, d, u) and (m2, r2) >= (m, r) and (r2, k2) in out]
+            hit = out[(max(later)[1], k)] if later else None
+        else:
+            hit = out.get((r, k))
+        expected[(r, k)] = hit or ("WAIT", "waiting")
+    assert got == expected

@@ -148,7 +148,7 @@ def fx_result_accounts(
         )
     )
     o = orders.select("id", fx_cur.alias("fx_cur"), branch_key.alias("fx_branch"))
-    j = o.join(F.broadcast(resolved), (F.col("fx_cur") == F.col("k_cur")) & F.col("fx_branch").eqNullSafe(F.col("k_branch")), "left")
+    j = o.join(resolved, (F.col("fx_cur") == F.col("k_cur")) & F.col("fx_branch").eqNullSafe(F.col("k_branch")), "left")
     return j.select(
         "id",
         "fx_cur",
@@ -251,9 +251,7 @@ def fx_cash_symbols(
     top = ops.join(postings.select(F.col("uno").alias("any_uno"), "cash_sym_id"), "any_uno").groupBy("order_id").agg(
         F.max("cash_sym_id").alias("sym_id")
     )
-    names = F.broadcast(
-        dictionary.where(F.col("ntype") == "7").groupBy(F.col("id").alias("d_id")).agg(F.min("name").alias("d_name"))
-    )
+    names = dictionary.where(F.col("ntype") == "7").groupBy(F.col("id").alias("d_id")).agg(F.min("name").alias("d_name"))
     j = conv.select("id", "cash_sym", "pyr_ls", "rcp_ls").join(top, F.col("id") == F.col("order_id"), "left").join(
         names, F.col("sym_id") == F.col("d_id"), "left"
     )

@@ -173,13 +173,14 @@ def resolve_doc_numbers(orders: DataFrame, order_ops: DataFrame) -> DataFrame:
 def enrich_branches(orders: DataFrame, branches: DataFrame | None = None, cfg: ExportConfig = DEFAULT_EXPORT) -> DataFrame:
     """Correspondent account, display name and settings key of each order's branch.
 
-    The branch list is a small, fixed dimension, broadcast to the orders; a branch not
-    listed gets the default pair. The settings key is 'M' for the head office.
+    The branch list is a small dimension; adaptive execution broadcasts it when its
+    measured size is under the broadcast threshold. A branch not listed gets the
+    default pair. The settings key is 'M' for the head office.
     """
     spark = orders.sparkSession
     if branches is None:
         branches = spark.createDataFrame(list(cfg.branches), "filial string, corr_account string, name string")
-    b = F.broadcast(branches.select(F.col("filial").alias("b_filial"), F.col("corr_account").alias("b_acc"), F.col("name").alias("b_name")))
+    b = branches.select(F.col("filial").alias("b_filial"), F.col("corr_account").alias("b_acc"), F.col("name").alias("b_name"))
     j = orders.join(b, F.col("filial") == F.col("b_filial"), "left")
     return j.select(
         *orders.columns,
@@ -199,7 +200,7 @@ def hold_open_day(
     operating day is open. A day missing from the calendar counts as closed.
 
     Both lookups are reduced to distinct keys before the join; the calendar is one row
-    per day and is broadcast.
+    per day, small enough for adaptive execution to broadcast it.
     """
     spark = orders.sparkSession
     if daily_accounts is None:
@@ -207,9 +208,7 @@ def hold_open_day(
     if calendar is None:
         calendar = spark.createDataFrame([], "dcomp date, dreal date")
     listed = daily_accounts.select(F.col("account").alias("d_account")).distinct()
-    open_days = F.broadcast(
-        calendar.where(F.col("dreal") == F.lit(cfg.open_day_mark)).select(F.col("dcomp").alias("open_od")).distinct()
-    )
+    open_days = calendar.where(F.col("dreal") == F.lit(cfg.open_day_mark)).select(F.col("dcomp").alias("open_od")).distinct()
     j = orders.select("id", "rcp_ls", "pyr_ls", "od").join(listed, F.col("rcp_ls") == F.col("d_account"), "left").join(
         open_days, F.col("od") == F.col("open_od"), "left"
     )
@@ -264,12 +263,11 @@ def enrich_purpose(orders: DataFrame, purpose_inputs: DataFrame | None, purpose_
 def operation_kind(op_kinds: DataFrame, debit: Column, credit: Column, out: str, df: DataFrame) -> DataFrame:
     """Attach the ledger operation kind of (debit class, credit class) as column ``out``.
 
-    The kind table is a bounded dimension (one row per pair of classes) and is
-    broadcast; a pair listed twice keeps its smallest kind.
+    The kind table is reduced to one row per pair of classes first (a pair listed
+    twice keeps its smallest kind); adaptive execution broadcasts it while it stays
+    under the broadcast threshold and shuffles both sides otherwise.
     """
-    k = F.broadcast(
-        op_kinds.groupBy("debit_class", "credit_class").agg(F.min("kind").alias(out))
-    )
+    k = op_kinds.groupBy("debit_class", "credit_class").agg(F.min("kind").alias(out))
     j = df.withColumn("_dc", account_class(debit)).withColumn("_cc", account_class(credit))
     j = j.join(k, F.col("_dc").eqNullSafe(F.col("debit_class")) & F.col("_cc").eqNullSafe(F.col("credit_class")), "left")
     return j.drop("_dc", "_cc", "debit_class", "credit_class")

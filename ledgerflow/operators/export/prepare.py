@@ -186,10 +186,15 @@ def enrich_branches(orders: DataFrame, branches: DataFrame | None = None, cfg: E
         *orders.columns,
         F.coalesce("b_acc", F.lit(cfg.default_branch_account)).alias("branch_corr_account"),
         F.coalesce("b_name", F.lit(cfg.default_branch_name)).alias("branch_name"),
-        F.when(eq("filial", cfg.head_office), F.lit(cfg.head_office_key)).otherwise(F.col("filial")).alias("branch_key"),
+        branch_key_column(cfg).alias("branch_key"),
     )
 
 
+def branch_key_column(cfg: ExportConfig = DEFAULT_EXPORT) -> Column:
+    """Settings key of an order's branch: 'M' for the head office, else the branch id."""
+    return F.when(eq("filial", cfg.head_office), F.lit(cfg.head_office_key)).otherwise(F.col("filial"))
+
+
 def hold_open_day(
     orders: DataFrame,
     daily_accounts: DataFrame | None,

@@ -146,37 +146,42 @@ def enrich(
     """
     o = inp.orders
     spark = o.sparkSession
+    # The lookups read the rendered orders as given (a materialised input), not the
+    # branch-enriched rows, so the branch join runs once, for the final rows only.
+    base = e
     kind = prepare.doc_kind_column()
     e = e.withColumn("doc_kind", kind).withColumn("posting_date", prepare.posting_date_column())
     e = prepare.enrich_branches(e, inp.get("branches"), cfg)
 
     # The rendered orders' operation rows and tax summary feed several lookups: compute
     # them once.
-    ids = e.select("id")
+    ids = base.select("id")
     ops = prepare.order_numbers(ids, inp.order_ops).persist(StorageLevel.MEMORY_AND_DISK)
     summary = interbank.tax_summary(ids, ops, inp.tax_details).persist(StorageLevel.MEMORY_AND_DISK)
-    nums = prepare.resolve_doc_numbers(e.drop("doc_kind", "posting_date"), ops).select(
+    nums = prepare.resolve_doc_numbers(base, ops).select(
         "id", "doc_num", "display_num", F.col("outcome").alias("num_outcome")
     )
     tax = interbank.enrich_tax_details(ids, ops, inp.tax_details, inp.get("dictionary"), summary=summary)
     bills = summary.select(F.col("order_id").alias("id"), "bill_rows", "bill_value")
     posts = interbank.enrich_postings(ids, ops, inp.get("postings"), inp.get("posting_accounts"))
     details = interbank.enrich_payment_details(ids, ops, inp.get("payment_details"))
-    ident = interbank.enrich_payer_identity(e.select("id", "pyr_np_ls"), inp.get("parties"))
-    names = interbank.normalised_names(e.select("id", "pyr_np_fio"), inp.get("party_names"))
+    ident = interbank.enrich_payer_identity(base.select("id", "pyr_np_ls"), inp.get("parties"))
+    names = interbank.normalised_names(base.select("id", "pyr_np_fio"), inp.get("party_names"))
     newrec = interbank.flag_new_recipients(o, cfg, candidates=ids).select("id", "new_recipient")
     if inp.movements is not None:
         transfers = interbank.block_transfer_counts(ids, ops, inp.movements).select("id", "operation_code")
     else:
-        transfers = e.select("id", F.lit("1").alias("operation_code"))
+        transfers = ids.select("id", F.lit("1").alias("operation_code"))
     # Margin orders are found among all orders, not only the rendered ones.
     if links is None:
         links = fx.attach_margin_orders(o, inp.order_ops, inp.fx_links)
-    attached = links.join(e.select("id"), "id", "left_semi")
-    results = fx.fx_result_accounts(e, inp.get("fx_settings"), inp.get("accounts"), inp.get("account_attrs"), F.col("branch_key"), cfg)
+    attached = links.join(ids, "id", "left_semi")
+    results = fx.fx_result_accounts(
+        base, inp.get("fx_settings"), inp.get("accounts"), inp.get("account_attrs"), prepare.branch_key_column(cfg), cfg
+    )
     margins = o.join(attached.select(F.col("margin_id").alias("id")).where(F.col("id").isNotNull()), "id", "left_semi")
     comp = fx.fx_compensation_account(margins, inp.order_ops, inp.get("postings"), inp.get("accounts"), inp.get("ledger_classes"))
-    cash_syms = fx.fx_cash_symbols(e.select(*o.columns), ops, inp.get("postings"), inp.get("dictionary")).select(
+    cash_syms = fx.fx_cash_symbols(base.select(*o.columns), ops, inp.get("postings"), inp.get("dictionary")).select(
         "id", F.col("cash_sym").alias("fx_cash_sym")
     )
 

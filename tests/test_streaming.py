@@ -38,3 +38,57 @@ def test_stream_equals_batch_and_replay_is_idempotent(spark, workdir):
     assert _norm(s.blocks.where(F.col("objid").isin(old))) == _norm(b.blocks.where(F.col("objid").isin(old)))
     ignore = ["objid", "rekv", "rekv_nal"]
     assert _norm(s.blocks.where(~F.col("objid").isin(old)), ignore) == _norm(b.blocks.where(~F.col("objid").isin(old)), ignore)
+
+
+def _export_inputs(spark, root):
+    import datetime as dt
+
+    from ledgerflow.plans import export as pipeline
+    from ledgerflow.sources.tables import Tables
+
+    t = Tables(spark, root)
+
+    def inputs(orders):
+        return pipeline.ExportInputs(orders, t.order_ops, t.fx_links, t.tax_details, t.block_movements)
+
+    return t, inputs, dt.datetime(2026, 1, 1)
+
+
+def test_export_stream_one_batch_equals_batch_export(spark, data_root, workdir):
+    import os
+
+    from ledgerflow.plans import export as pipeline
+    from ledgerflow.streaming import export as export_stream
+
+    t, inputs, now = _export_inputs(spark, os.path.join(data_root, "sf0.001"))
+    t.payment_orders.coalesce(1).write.parquet(f"{workdir}/one")
+    q = export_stream.start_export_stream(spark, f"{workdir}/one", f"{workdir}/state", f"{workdir}/ckpt", inputs, lambda _: now)
+    q.awaitTermination()
+    got = export_stream.export_stream_outcomes(spark, f"{workdir}/state")
+    want = pipeline.export_payment_orders(inputs(t.payment_orders), now).outcomes
+    cols = ["order_id", "doc_id", "outcome", "doc_kind", "directory", "file_name", "reason"]
+    assert _norm(got.select(*cols)) == _norm(want.select(*cols))
+
+
+def test_export_stream_batches_give_one_latest_outcome_and_replay_changes_nothing(spark, data_root, workdir):
+    import os
+
+    from ledgerflow.plans import export as pipeline
+    from ledgerflow.streaming import export as export_stream
+
+    t, inputs, now = _export_inputs(spark, os.path.join(data_root, "sf0.001"))
+    for part in range(3):
+        t.payment_orders.where(F.col("id") % 3 == part).coalesce(1).write.parquet(f"{workdir}/src/p{part}")
+    src, state, ckpt = f"{workdir}/src/*", f"{workdir}/state", f"{workdir}/ckpt"
+    export_stream.start_export_stream(spark, src, state, ckpt, inputs, lambda _: now, max_files_per_trigger=1).awaitTermination()
+    assert len(export_stream.committed_batches(spark, state)) == 3
+    first = _norm(export_stream.export_stream_outcomes(spark, state))
+    # A replayed batch and a restarted query find their work committed and add nothing.
+    export_stream.make_export_handler(state, inputs, lambda _: now)(t.payment_orders.limit(5), 0)
+    export_stream.start_export_stream(spark, src, state, ckpt, inputs, lambda _: now, max_files_per_trigger=1).awaitTermination()
+    assert len(export_stream.committed_batches(spark, state)) == 3
+    out = export_stream.export_stream_outcomes(spark, state)
+    assert _norm(out) == first
+    ids = [r.order_id for r in out.select("order_id").collect()]
+    requested = {r.id for r in pipeline.requested_orders(t.payment_orders).select("id").collect()}
+    assert len(ids) == len(set(ids)) and set(ids) == requested

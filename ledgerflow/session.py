@@ -43,7 +43,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a private one only if none is set.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting is
-    always used when present.
+    always used when present. Only a local session (``local[...]`` master) falls back
+    to a private temporary folder; on a cluster a machine-local folder would not
+    survive the loss of an executor, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +55,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set: name a folder on storage every executor shares (HDFS, S3, ...)"
+        )
     local = tempfile.mkdtemp(prefix="ledgerflow-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_EXPORT, ExportConfig
 from ledgerflow.functions.text import account_class, eq, starts
-from ledgerflow.operators.export.prepare import CONVERSION, doc_kind_column, order_numbers
+from ledgerflow.operators.export.prepare import CONVERSION, OrderNumbers, doc_kind_column, order_numbers
 
 AMOUNT = "decimal(19,2)"
 RATE = "decimal(18,8)"
 
 
-def _owners(orders: DataFrame, order_ops: DataFrame, id_name: str, uno_name: str) -> DataFrame:
+def _owners(orders: DataFrame, order_ops: DataFrame | OrderNumbers, id_name: str, uno_name: str) -> DataFrame:
     return order_numbers(orders, order_ops).select(F.col("order_id").alias(id_name), F.col("uno").alias(uno_name))
 
 
-def redirect_margin_orders(orders: DataFrame, order_ops: DataFrame, fx_links: DataFrame) -> DataFrame:
+def redirect_margin_orders(orders: DataFrame, order_ops: DataFrame | OrderNumbers, fx_links: DataFrame) -> DataFrame:
     """One row per margin order: the conversion order it belongs to and whether it needs no file.
 
     id, conversion_id (lowest owning order, NULL if none), skip (the conversion's status is '3').
@@ -39,7 +39,7 @@ def redirect_margin_orders(orders: DataFrame, order_ops: DataFrame, fx_links: Da
     return j.select("id", "conversion_id", F.coalesce(F.col("s_status") == "3", F.lit(False)).alias("skip"))
 
 
-def attach_margin_orders(orders: DataFrame, order_ops: DataFrame, fx_links: DataFrame) -> DataFrame:
+def attach_margin_orders(orders: DataFrame, order_ops: DataFrame | OrderNumbers, fx_links: DataFrame) -> DataFrame:
     """Per conversion order: its lowest linked margin order and the number of linked margin numbers."""
     conv = orders.where(doc_kind_column() == CONVERSION).select("id")
     own = _owners(orders, order_ops, "c_id", "c_uno")
@@ -83,7 +83,7 @@ def fx_amount_columns() -> dict[str, Column]:
     }
 
 
-def fx_amounts(orders: DataFrame, order_ops: DataFrame, fx_links: DataFrame) -> DataFrame:
+def fx_amounts(orders: DataFrame, order_ops: DataFrame | OrderNumbers, fx_links: DataFrame) -> DataFrame:
     j = with_margin(orders, attach_margin_orders(orders, order_ops, fx_links))
     return j.select("id", *[c.alias(n) for n, c in fx_amount_columns().items()])
 
@@ -176,7 +176,7 @@ def fx_gain_loss_columns() -> dict[str, Column]:
 
 def fx_compensation_account(
     orders: DataFrame,
-    order_ops: DataFrame,
+    order_ops: DataFrame | OrderNumbers,
     postings: DataFrame | None,
     accounts: DataFrame | None,
     ledger_classes: DataFrame | None,
@@ -229,7 +229,7 @@ def compensation_columns() -> dict[str, Column]:
 
 
 def fx_cash_symbols(
-    orders: DataFrame, order_ops: DataFrame, postings: DataFrame | None, dictionary: DataFrame | None
+    orders: DataFrame, order_ops: DataFrame | OrderNumbers, postings: DataFrame | None, dictionary: DataFrame | None
 ) -> DataFrame:
     """Cash symbol of conversions that lack one and touch a 20202810 account.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.config import DEFAULT_EXPORT, ExportConfig
 from ledgerflow.functions.dates import dmy_dot
 from ledgerflow.functions.text import account_class, account_marker, before_delimiter, cat, eq, in_set, is_missing, starts
-from ledgerflow.operators.export.prepare import INTERBANK, INTERNAL, doc_kind_column, order_numbers
+from ledgerflow.operators.export.prepare import INTERBANK, INTERNAL, OrderNumbers, doc_kind_column, order_numbers
 
 BUDGET_CLASSES = ("40101", "40501", "40601", "40701", "40503", "40603", "40703")
 
@@ -53,13 +53,13 @@ def classify_recipients(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_tax_rows(orders: DataFrame, order_ops: DataFrame, tax_details: DataFrame) -> DataFrame:
+def order_tax_rows(orders: DataFrame, order_ops: DataFrame | OrderNumbers, tax_details: DataFrame) -> DataFrame:
     """Tax rows of each order through its operation numbers (order_id plus the tax columns)."""
     ops = order_numbers(orders, order_ops).select("order_id", "uno")
     return ops.join(tax_details, "uno")
 
 
-def tax_summary(orders: DataFrame, order_ops: DataFrame, tax_details: DataFrame) -> DataFrame:
+def tax_summary(orders: DataFrame, order_ops: DataFrame | OrderNumbers, tax_details: DataFrame) -> DataFrame:
     """Per order: tax row count, real bill-id count, greatest payer INN and the row itself.
 
     order_id, tax_rows, bill_rows, bill_value, tax_inn, tax (struct of the greatest row).
@@ -75,7 +75,7 @@ def tax_summary(orders: DataFrame, order_ops: DataFrame, tax_details: DataFrame)
     )
 
 
-def tax_bill_ids(orders: DataFrame, order_ops: DataFrame, tax_details: DataFrame) -> DataFrame:
+def tax_bill_ids(orders: DataFrame, order_ops: DataFrame | OrderNumbers, tax_details: DataFrame) -> DataFrame:
     """tax_rows, bill_rows and, for internal documents with exactly one real bill id, that id."""
     s = tax_summary(orders, order_ops, tax_details)
     j = orders.select("id", doc_kind_column().alias("doc_kind")).join(s, F.col("id") == F.col("order_id"), "left")
@@ -96,7 +96,7 @@ def payer_inn_columns(tax_inn: Column, tax_rows: Column) -> tuple[Column, Column
     return inn, emitted
 
 
-def interbank_payer_inn(orders: DataFrame, order_ops: DataFrame, tax_details: DataFrame) -> DataFrame:
+def interbank_payer_inn(orders: DataFrame, order_ops: DataFrame | OrderNumbers, tax_details: DataFrame) -> DataFrame:
     s = tax_summary(orders, order_ops, tax_details).select("order_id", "tax_inn", "tax_rows")
     o = orders.where(doc_kind_column() == INTERBANK).select("id", "pyr_np_idn")
     j = o.join(s, F.col("id") == F.col("order_id"), "left")
@@ -106,7 +106,7 @@ def interbank_payer_inn(orders: DataFrame, order_ops: DataFrame, tax_details: Da
 
 def enrich_tax_details(
     orders: DataFrame,
-    order_ops: DataFrame,
+    order_ops: DataFrame | OrderNumbers,
     tax_details: DataFrame,
     dictionary: DataFrame | None = None,
     summary: DataFrame | None = None,
@@ -155,7 +155,7 @@ def enrich_tax_details(
     )
 
 
-def enrich_postings(orders: DataFrame, order_ops: DataFrame, postings: DataFrame | None, posting_accounts: DataFrame | None) -> DataFrame:
+def enrich_postings(orders: DataFrame, order_ops: DataFrame | OrderNumbers, postings: DataFrame | None, posting_accounts: DataFrame | None) -> DataFrame:
     """Income type code and the remote-banking debit account of each order's posting.
 
     A posting with k_o '0059' and group 'ZORG' replaces the debit account with its
@@ -190,7 +190,7 @@ def enrich_postings(orders: DataFrame, order_ops: DataFrame, postings: DataFrame
     )
 
 
-def enrich_payment_details(orders: DataFrame, order_ops: DataFrame, payment_details: DataFrame | None) -> DataFrame:
+def enrich_payment_details(orders: DataFrame, order_ops: DataFrame | OrderNumbers, payment_details: DataFrame | None) -> DataFrame:
     """Recipient KPP, queue rank and correspondent account per order (id, details_rows, kpp, ocheredn, ks).
 
     No row gives '-', '5' and NULL; NULLs inside a found row are kept here and defaulted
@@ -290,7 +290,7 @@ def flag_new_recipients(orders: DataFrame, cfg: ExportConfig = DEFAULT_EXPORT, c
     return j.select("id", flag.alias("new_recipient"))
 
 
-def block_transfer_counts(orders: DataFrame, order_ops: DataFrame, movements: DataFrame) -> DataFrame:
+def block_transfer_counts(orders: DataFrame, order_ops: DataFrame | OrderNumbers, movements: DataFrame) -> DataFrame:
     """TRANSFER movements per order's posting number; interbank operation code 6 if any, else 1.
 
     A posting is made by a funds block when the movement feed carries a TRANSFER row

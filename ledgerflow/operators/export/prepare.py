@@ -8,6 +8,7 @@ codegen.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,19 +125,33 @@ def purpose_lines(orders: DataFrame, purpose_col: str = "purpose", cfg: ExportCo
     )
 
 
-def order_numbers(orders: DataFrame, order_ops: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class OrderNumbers:
+    """Operation rows already restricted to the orders at hand (order_id, uno, uno2).
+
+    A pipeline that restricts the operation rows once passes them wrapped in this
+    class, and every lookup below uses them as they are instead of semi-joining the
+    whole operation table to the orders again (one shuffle of it per lookup).
+    """
+
+    rows: DataFrame
+
+
+def order_numbers(orders: DataFrame, order_ops: DataFrame | OrderNumbers) -> DataFrame:
     """Operation rows of known payment orders only (order_id, uno, uno2)."""
+    if isinstance(order_ops, OrderNumbers):
+        return order_ops.rows
     return order_ops.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
 
 
-def single_uno(orders: DataFrame, order_ops: DataFrame) -> DataFrame:
+def single_uno(orders: DataFrame, order_ops: DataFrame | OrderNumbers) -> DataFrame:
     """Per order: its number of operation rows and its operation number (order_id, n_ops, uno)."""
     return order_numbers(orders, order_ops).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_ops"), F.max("uno").alias("uno")
     )
 
 
-def resolve_doc_numbers(orders: DataFrame, order_ops: DataFrame) -> DataFrame:
+def resolve_doc_numbers(orders: DataFrame, order_ops: DataFrame | OrderNumbers) -> DataFrame:
     """Printed number and display number of cash and interbank documents.
 
     Operation 147 with a number under 6 characters keeps it for display and prints

@@ -156,7 +156,7 @@ def enrich(
     # The rendered orders' operation rows and tax summary feed several lookups: compute
     # them once.
     ids = base.select("id")
-    ops = prepare.order_numbers(ids, inp.order_ops).persist(StorageLevel.MEMORY_AND_DISK)
+    ops = prepare.OrderNumbers(prepare.order_numbers(ids, inp.order_ops).persist(StorageLevel.MEMORY_AND_DISK))
     summary = interbank.tax_summary(ids, ops, inp.tax_details).persist(StorageLevel.MEMORY_AND_DISK)
     nums = prepare.resolve_doc_numbers(base, ops).select(
         "id", "doc_num", "display_num", F.col("outcome").alias("num_outcome")

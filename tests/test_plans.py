@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -41,3 +42,31 @@ def test_status_scan_prunes_columns_and_pushes_filters(spark, data_root):
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,TRANSFER)" in plan
     assert "ReadSchema: struct<objid:bigint,state:string,sum_limit:decimal(18,2)>" in plan
+
+
+def test_audit_resolution_uses_no_window(spark, data_root):
+    """A hot (uid, contract, step) key must not gather into one window partition."""
+    df = block_jobs.resolve_audit(spark, os.path.join(data_root, "sf0.001"))
+    plan = plan_text(df)
+    assert "Window" not in plan
+    assert "partial_max" in plan
+
+
+def test_export_stream_history_is_one_scan(spark, workdir):
+    """However many batches are committed, their history is read by a single scan."""
+    from pyspark.sql import functions as F
+
+    from ledgerflow.sources.snapshots import touch
+    from ledgerflow.streaming import export as export_stream
+
+    state = f"{workdir}/state"
+    rows = spark.createDataFrame([(1, 1, "HELD", None, None, None, None)], export_stream.OUTCOME_SCHEMA)
+    for b in range(6):
+        d = f"{state}/batches/batch={b:012d}"
+        rows.withColumn("order_id", F.lit(b % 2).cast("long")).write.parquet(f"{d}/outcomes")
+        touch(spark, f"{d}/_COMMITTED")
+    out = export_stream.export_stream_outcomes(spark, state)
+    plan = plan_text(out)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 1
+    assert "Window" not in plan
+    assert sorted(r.order_id for r in out.collect()) == [0, 1]

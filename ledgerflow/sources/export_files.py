@@ -32,9 +32,17 @@ def encode_document(text: str) -> bytes:
     return (text + "\n").encode(ENCODING, errors="replace")
 
 
+def arrow_file_system(root: str) -> tuple[pafs.FileSystem, str]:
+    """Arrow file system and path of ``root``; Hadoop's s3a:// and s3n:// name Arrow's s3://."""
+    for alias in ("s3a://", "s3n://"):
+        if root.startswith(alias):
+            root = "s3://" + root[len(alias):]
+    return pafs.FileSystem.from_uri(root)
+
+
 def _writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = pafs.FileSystem.from_uri(root)
+        filesystem, base = arrow_file_system(root)
         open_path = None
         handle = None
         tmp = None

@@ -8,14 +8,14 @@ Parquet scan through Catalyst.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.sources.snapshots import path_exists
+
 MONEY = T.DecimalType(18, 2)
 RATE = T.DecimalType(18, 8)
 TS = T.TimestampNTZType()
@@ -99,7 +99,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Typed read of ``<root>/<name>.parquet`` (a file or a folder of part files)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(root, f"{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -107,11 +107,10 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
 
-def table_exists(root: str, name: str) -> bool:
-    """Whether ``<root>/<name>.parquet`` exists; ``root`` may be a local path or a URI."""
-    filesystem, base = pafs.FileSystem.from_uri(root)
-    info = filesystem.get_file_info(f"{base.rstrip('/')}/{name}.parquet")
-    return info.type != pafs.FileType.NotFound
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether ``<root>/<name>.parquet`` exists, asked of the cluster's Hadoop file system
+    (so any scheme the cluster reads, such as hdfs:// or s3a://, works)."""
+    return path_exists(spark, f"{root.rstrip('/')}/{name}.parquet")
 
 
 @dataclass
@@ -132,7 +131,7 @@ class Tables:
     def optional(self, name: str) -> DataFrame | None:
         if name in self._cache:
             return self._cache[name]
-        if not table_exists(self.root, name):
+        if not table_exists(self.spark, self.root, name):
             return None
         return getattr(self, name)
 

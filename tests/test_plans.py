@@ -63,10 +63,14 @@ def test_export_stream_history_is_one_scan(spark, workdir):
     rows = spark.createDataFrame([(1, 1, "HELD", None, None, None, None)], export_stream.OUTCOME_SCHEMA)
     for b in range(6):
         d = f"{state}/batches/batch={b:012d}"
-        rows.withColumn("order_id", F.lit(b % 2).cast("long")).write.parquet(f"{d}/outcomes")
+        # The latest batches say EXPORTED, which sorts below HELD: only the batch order can pick it.
+        outcome = "EXPORTED" if b >= 4 else "HELD"
+        rows.withColumn("order_id", F.lit(b % 2).cast("long")).withColumn("outcome", F.lit(outcome)).write.parquet(
+            f"{d}/outcomes"
+        )
         touch(spark, f"{d}/_COMMITTED")
     out = export_stream.export_stream_outcomes(spark, state)
     plan = plan_text(out)
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 1
     assert "Window" not in plan
-    assert sorted(r.order_id for r in out.collect()) == [0, 1]
+    assert sorted((r.order_id, r.outcome) for r in out.collect()) == [(0, "EXPORTED"), (1, "EXPORTED")]

@@ -30,11 +30,16 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = file_system(spark, path)
-    if not fs.exists(p):
+def committed_dirs(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Folders under ``root`` whose names match ``pattern`` and that carry the commit
+    marker, sorted by name. One glob listing, not one existence check per folder, so
+    it stays cheap on object stores as the folders accumulate."""
+    base = root.rstrip("/")
+    fs, p = file_system(spark, f"{base}/{pattern}/{MARKER}")
+    found = fs.globStatus(p)
+    if found is None:
         return []
-    return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
+    return sorted(f"{base}/{s.getPath().getParent().getName()}" for s in found)
 
 
 def version_path(root: str, version: int) -> str:
@@ -42,11 +47,7 @@ def version_path(root: str, version: int) -> str:
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    out = []
-    for name in list_dirs(spark, root):
-        if name.startswith("v=") and path_exists(spark, f"{root.rstrip('/')}/{name}/{MARKER}"):
-            out.append(int(name[2:]))
-    return sorted(out)
+    return sorted(int(d.rsplit("/v=", 1)[1]) for d in committed_dirs(spark, root, "v=*"))
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:

@@ -92,3 +92,16 @@ def test_export_stream_batches_give_one_latest_outcome_and_replay_changes_nothin
     ids = [r.order_id for r in out.select("order_id").collect()]
     requested = {r.id for r in pipeline.requested_orders(t.payment_orders).select("id").collect()}
     assert len(ids) == len(set(ids)) and set(ids) == requested
+
+
+def test_committed_versions_need_their_marker(spark, workdir):
+    from ledgerflow.sources import snapshots
+
+    df = spark.range(3)
+    snapshots.write_version(spark, f"{workdir}/t", 1, {"a": df})
+    snapshots.write_version(spark, f"{workdir}/t", 2, {"a": df})
+    # A batch that stopped before its marker stays invisible.
+    df.write.parquet(f"{workdir}/t/{snapshots.version_path('', 3).lstrip('/')}/a")
+    assert snapshots.committed_versions(spark, f"{workdir}/t") == [1, 2]
+    assert snapshots.latest_version(spark, f"{workdir}/t") == 2
+    assert snapshots.committed_versions(spark, f"{workdir}/missing") == []

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.graph import connected_components
-from ledgerflow.llm.tables import read_corpus_table, saved, text_slices, utf8_values
+from ledgerflow.llm.tables import drop_rows, read_corpus_table, saved, text_slices, utf8_values
 
 SEED = 42
 SHINGLE_WORDS = 3
@@ -131,14 +131,12 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     rows = saved(rows.join(groups, "fingerprint").select("root", place.alias("place"), "copies"), "grouped-documents")
     first = rows.groupBy("root").agg(F.min("place").alias("first"))
     marked = rows.join(first, "root")
-    gone = saved(marked.where("place <> first").select("place.doc_id", "place.text_key"), "near-duplicates")
+    kept = drop_rows(documents, marked.where("place <> first").select("place.doc_id", "place.text_key"))
     repeated = saved(marked.where("place = first and copies > 1").select("place.doc_id", "place.text_key"), "repeated-rows")
-
-    keyed = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"))
-    same = lambda other: F.col("_id").eqNullSafe(other.doc_id) & (F.col("_key") == other.text_key)
-    kept = keyed.join(gone, same(gone), "left_anti")
-    once = kept.join(repeated, same(repeated), "left_semi").dropDuplicates(["_id", "_key"])
-    return kept.join(repeated, same(repeated), "left_anti").union(once).select("row.*")
+    once = kept.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key")).join(
+        repeated, F.col("_id").eqNullSafe(repeated.doc_id) & (F.col("_key") == repeated.text_key), "left_semi"
+    )
+    return drop_rows(kept, repeated).union(once.dropDuplicates(["_id", "_key"]).select("row.*"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.session import shared_output_dir
 
@@ -39,3 +40,15 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
 def utf8_values(column: pa.Array) -> list[bytes]:
     """The column's texts as UTF-8; a null counts as an empty text."""
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
+
+
+def drop_rows(documents: DataFrame, gone: DataFrame) -> DataFrame:
+    """``documents`` without the rows that ``gone`` names by doc_id and text_key, the text's xxhash64.
+
+    The columns of ``documents`` may have any names. The list of rows is written first,
+    so the texts are not shuffled where the planner sees that the list is small.
+    """
+    gone = saved(gone.select("doc_id", "text_key").distinct(), "dropped-rows")
+    keyed = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"))
+    same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key"))
+    return keyed.join(gone, same, "left_anti").select("row.*")

@@ -34,11 +34,13 @@ def word_counts(texts: pa.Array) -> np.ndarray:
     inside = _WORD[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
-    starts = offsets[:-1] - offsets[0]
-    filled = starts[starts < offsets[1:] - offsets[0]]
-    begins[filled] = inside[filled]  # a text's first word begins anew, whatever the text before it ends with
-    total = np.append(0, np.cumsum(begins))
-    return total[offsets[1:] - offsets[0]] - total[starts]
+    filled = np.flatnonzero(np.diff(offsets))
+    starts = offsets[filled] - offsets[0]
+    begins[starts] = inside[starts]  # a text's first word begins anew, whatever the text before it ends with
+    counts = np.zeros(len(texts), np.int64)
+    if len(filled):
+        counts[filled] = np.add.reduceat(begins, starts, dtype=np.int64)
+    return counts
 
 
 @F.arrow_udf(T.LongType())

@@ -128,14 +128,6 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
-#: Fills up the list of a vector with fewer shards than it may have.
-_NO_SHARD = -1
-
-
-def _homes(shards: pd.Series, width: int) -> np.ndarray:
-    return np.stack([np.append(row, np.full(width - len(row), _NO_SHARD)) for row in shards]).astype(np.int64)
-
-
 def _merged(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Join the groups of each pair; ``root`` holds every member's smallest fellow."""
     root = root.copy()
@@ -188,7 +180,6 @@ def _shard_links(settings: GraphSettings, least: float):
         start = np.unique(np.append(spread, (vectors @ centre).argmax()))  # the medoid, and a few more to begin at
         ids = np.unique(np.append(nodes, asked["node"]))
         index_at, asked_at = np.searchsorted(ids, nodes), np.searchsorted(ids, asked["node"])
-        homes_q, homes_v = _homes(asked["shards"], settings.overlap), _homes(index["shards"], settings.overlap)
         copies, links, root = index["copies"].to_numpy(np.float64), np.zeros(len(ids)), np.arange(len(ids))
         for first in range(0, len(queries), 256):
             some = queries[first : first + 256]
@@ -198,13 +189,7 @@ def _shard_links(settings: GraphSettings, least: float):
                 q, v = np.nonzero(some @ vectors.T >= least - 1e-9)
             exact = np.concatenate([np.einsum("nd,nd->n", some[q[i : i + 100_000]], vectors[v[i : i + 100_000]]) for i in range(0, max(1, len(q)), 100_000)]) >= least
             q, v = q[exact] + first, v[exact]
-            # The same pair may meet in several shards; the smallest number that they share counts it.
-            shared = np.full(len(q), np.iinfo(np.int64).max)
-            for i in range(settings.overlap):
-                for j in range(settings.overlap):
-                    both = (homes_q[q, i] == homes_v[v, j]) & (homes_q[q, i] != _NO_SHARD)
-                    shared[both] = np.minimum(shared[both], homes_q[q[both], i])
-            keep = (asked_at[q] != index_at[v]) & (shared == shard["shard"].iloc[0])
+            keep = asked_at[q] != index_at[v]
             links += np.bincount(asked_at[q[keep]], copies[v[keep]], len(ids))
             root = _merged(root, asked_at[q[keep]], index_at[v[keep]])
         linked = np.flatnonzero((links > 0) | (root != np.arange(len(ids))))
@@ -243,12 +228,13 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, settings: GraphSetting
     graphs = members.select("shard", "piece", "node", "unit").groupBy("shard", "piece").applyInPandas(_shard_graph(settings), "node long, near array<long>")
     united = saved(graphs.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "adjacency")
 
-    # A piece of a shard meets every block of the shard's vectors; both have a bounded number of rows.
-    indexed = members.join(united, "node", "left").select("*", F.lit(False).alias("query"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("block"))
-    asked = members.select("*", F.col("piece").alias("block"), F.lit(None).cast("array<long>").alias("near"), F.lit(True).alias("query")).withColumn(
-        "piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
-    )
-    columns = ["shard", "piece", "block", "query", "node", "unit", "copies", "shards", "near"]
+    # Each vector is looked for in the cluster of its nearest pivot, where its near duplicates are too, for
+    # clusters overlap. A piece of a shard meets every block of such vectors; both have a bounded number of rows.
+    blocks = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    indexed = members.join(united, "node", "left").select("*", F.lit(False).alias("query"), blocks.alias("block"))
+    asked = members.where(F.col("shard") == F.col("shards")[0]).withColumn("block", F.col("piece")).withColumn("piece", blocks)
+    asked = asked.select("*", F.lit(None).cast("array<long>").alias("near"), F.lit(True).alias("query"))
+    columns = ["shard", "piece", "block", "query", "node", "unit", "copies", "near"]
     meetings = indexed.select(columns).unionByName(asked.select(columns))
     found = meetings.groupBy("shard", "piece", "block").applyInPandas(_shard_links(settings, least), "node long, links long, hub long")
     found = saved(found, "vector-links")
@@ -277,7 +263,7 @@ def _assign_shards(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             frame = batch.to_pandas()
-            shards = np.full((len(frame), settings.overlap), _NO_SHARD)
+            shards = np.full((len(frame), settings.overlap), -1, np.int64)
             for space, group in frame.groupby("space"):
                 at = frame.index.get_indexer(group.index)
                 if space not in by_space:  # a space without pivots is one cluster
@@ -286,7 +272,7 @@ def _assign_shards(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
                 similarity = _matrix(group["unit"]) @ by_space[space].T
                 nearest = np.argsort(-similarity, axis=1, kind="stable")[:, : settings.overlap]
                 shards[at, : nearest.shape[1]] = np.abs(space // 4 + nearest * 1_000_003)
-            columns = [*batch.columns, pa.array([row[row != _NO_SHARD] for row in shards], pa.list_(pa.int64()))]
+            columns = [*batch.columns, pa.array([row[row != -1] for row in shards], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "shards"])
 
     return nodes.mapInArrow(assign, T.StructType([*nodes.schema.fields, T.StructField("shards", T.ArrayType(T.LongType()))]))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,12 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+@lru_cache(maxsize=1)
+def text_encoder(definition: str, spaces_matter: bool) -> TextEncoder:
+    """The worker process's encoder: the tasks that it runs one after the other share its cache."""
+    return TextEncoder(definition, spaces_matter)
+
+
 class TextEncoder:
     """Encodes texts to unsigned 32-bit ids, without special tokens.
 

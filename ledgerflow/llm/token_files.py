@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ledgerflow.llm.tables import read_corpus_table, text_slices
-from ledgerflow.llm.tokenizing import TextEncoder, share_tokenizer, tokenizer_file
+from ledgerflow.llm.tokenizing import share_tokenizer, text_encoder, tokenizer_file
 from ledgerflow.session import shared_output_dir
 
 #: Ids of a block after which it ends with the document at hand.
@@ -37,6 +37,11 @@ BLOCKS = (
 )
 
 
+def _spread(pairs: np.ndarray) -> np.ndarray:
+    """16 bits that mix both symbols of a pair."""
+    return (pairs ^ pairs >> 11 ^ pairs >> 32 if pairs.dtype.itemsize == 8 else pairs ^ pairs >> 13) & 0xFFFF
+
+
 def compress_pairs(ids: np.ndarray, ends: np.ndarray, first_symbol: int, least: int = LEAST_PAIRS):
     """Replace frequent pairs until none is left or 16-bit symbols run out.
 
@@ -56,8 +61,14 @@ def compress_pairs(ids: np.ndarray, ends: np.ndarray, first_symbol: int, least:
         if not len(frequent):
             break
         pairs = pairs[frequent]
-        place = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
-        hit = (pairs[place] == keys) & ~last[:-1]
+        # A small table of mixed bits rules most positions out before the exact search.
+        listed = np.zeros(1 << 16, bool)
+        listed[_spread(pairs)] = True
+        maybe = np.flatnonzero(listed[_spread(keys)] & ~last[:-1])
+        found = np.minimum(np.searchsorted(pairs, keys[maybe]), len(pairs) - 1)
+        exact = pairs[found] == keys[maybe]
+        hit, place = np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+        hit[maybe[exact]], place[maybe[exact]] = True, found[exact]
         # Of pairs that overlap, every other one is replaced, from the left.
         at = np.arange(len(hit))
         run = np.maximum.accumulate(np.where(hit, -1, at))
@@ -127,7 +138,7 @@ def write_token_files(documents: DataFrame, tokenizer: Broadcast, path: str, voc
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = TextEncoder(tokenizer.value, spaces_matter=True), TaskContext.get().partitionId(), 0
+        encoder, part, start = text_encoder(tokenizer.value, spaces_matter=True), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         texts: list[np.ndarray] = []
         size = 0

@@ -35,6 +35,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
         rows = max(1, int(batch.num_rows * max_bytes / max(1, batch.column(column).nbytes)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+            pa.default_memory_pool().release_unused()  # worker processes live on; what Arrow holds back adds up
 
 
 def utf8_values(column: pa.Array) -> list[bytes]:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ledgerflow.llm.tables import read_corpus_table, text_slices
-from ledgerflow.llm.tokenizing import share_tokenizer, text_encoder, tokenizer_file
+from ledgerflow.llm.tokenizing import TextEncoder, share_tokenizer, tokenizer_file
 from ledgerflow.session import shared_output_dir
 
 #: Ids of a block after which it ends with the document at hand.
@@ -138,7 +138,7 @@ def write_token_files(documents: DataFrame, tokenizer: Broadcast, path: str, voc
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = text_encoder(tokenizer.value, spaces_matter=True), TaskContext.get().partitionId(), 0
+        encoder, part, start = TextEncoder(tokenizer.value, spaces_matter=True), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         texts: list[np.ndarray] = []
         size = 0
@@ -154,7 +154,7 @@ def write_token_files(documents: DataFrame, tokenizer: Broadcast, path: str, voc
             }
             return pa.RecordBatch.from_pylist([row], _arrow_schema(BLOCKS))
 
-        for batch in text_slices(batches, "text", 16 << 20):
+        for batch in text_slices(batches, "text", 8 << 20):
             ids, ends = encoder.encode(batch.column("text"))
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), np.split(ids, ends)[:-1], strict=True):
                 doc_ids.append(doc_id)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 #: Distinct words a task keeps encoded; the cache starts anew beyond that. It bounds memory, not results.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 #: Texts in which a byte-level tokenizer does not cut at every space, and where it cuts those.
 _UNEVEN = r" ([\s\v\x1c-\x1f\x{85}\pZ]|$)"
@@ -36,12 +35,6 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-@lru_cache(maxsize=1)
-def text_encoder(definition: str, spaces_matter: bool) -> TextEncoder:
-    """The worker process's encoder: the tasks that it runs one after the other share its cache."""
-    return TextEncoder(definition, spaces_matter)
-
-
 class TextEncoder:
     """Encodes texts to unsigned 32-bit ids, without special tokens.
 

@@ -159,7 +159,7 @@ def scan_documents(documents: DataFrame) -> DataFrame:
 def redact_documents(documents: DataFrame) -> DataFrame:
     """Replace the secrets in each text by a mark; columns stay as they are, but n_chars follows the text.
 
-    A null text stays null.
+    A null text stays null, and its n_chars as it is.
     """
 
     @F.arrow_udf(T.StringType())
@@ -167,7 +167,10 @@ def redact_documents(documents: DataFrame) -> DataFrame:
         return pa.array((text and redact(text, find_secrets(text)) for text in texts.to_pylist()), pa.string())
 
     clean = documents.withColumn("text", cleaned("text"))
-    return clean.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else clean
+    if "n_chars" not in documents.columns:
+        return clean
+    length = F.char_length("text").cast(documents.schema["n_chars"].dataType)
+    return clean.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

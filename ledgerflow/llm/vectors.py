@@ -32,6 +32,7 @@ class GraphSettings:
     shard_rows: int = 1500  # vectors a shard has on average, and at most in one piece of it
     overlap: int = 4  # clusters of a vector
     most_pivots: int = 4096  # bounds what every task holds; larger shards are cut into pieces
+    pivot_cosine: float = 0.8  # pivots are less alike, so that a dense group has one of its own and stays together
     degree: int = 24  # neighbours a vector keeps
     pool: int = 64  # nearest neighbours it chooses from, and the width of a search
     alpha: float = 1.2  # how much closer a kept neighbour must be to stand in for another
@@ -250,6 +251,15 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, settings: GraphSetting
     return result.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
+def _apart(pivots: np.ndarray, most: float) -> np.ndarray:
+    """The pivots without those that are too similar to an earlier one."""
+    alike = pivots @ pivots.T >= most
+    kept = np.zeros(len(pivots), bool)
+    for i in range(len(pivots)):
+        kept[i] = not (alike[i] & kept).any()
+    return pivots[kept]
+
+
 def _assign_shards(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
     """``nodes`` with the numbers of their shards: those of the nearest pivots within their space."""
     spaces = nodes.groupBy("space").agg(F.count("*").alias("size"))
@@ -258,7 +268,7 @@ def _assign_shards(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
     # Pivots: the vectors with the smallest hashes, about ``share`` of them.
     drawn = F.xxhash64("node", F.lit(2)).cast("double") < F.lit(-(2.0**63) + share * 2.0**64)
     pivots = nodes.where(drawn).select("space", "unit").orderBy(F.xxhash64("node")).limit(settings.most_pivots).toPandas()
-    by_space = {space: _matrix(group["unit"]) for space, group in pivots.groupby("space")}
+    by_space = {space: _apart(_matrix(group["unit"]), settings.pivot_cosine) for space, group in pivots.groupby("space")}
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

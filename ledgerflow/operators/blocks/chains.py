@@ -10,15 +10,13 @@ result is checkpointed so the plan does not grow with the number of rounds.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.session import ensure_checkpoint_dir
 
 
-def block_version_chains(blocks: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def block_version_chains(blocks: DataFrame) -> DataFrame:
     """objid, root_id, depth, root_uuid of every block; NULL root and depth on a cycle.
 
     A step goes from a block to the block whose id is its parent id, while the parent
@@ -39,28 +37,24 @@ def block_version_chains(blocks: DataFrame, max_rounds: int | None = None) -> Da
         )
         .checkpoint()
     )
-    if max_rounds is None:
-        n = max(step.count(), 2)
-        max_rounds = int(math.ceil(math.log2(n))) + 2
-    for _ in range(max_rounds):
-        if step.where(~F.col("done")).limit(1).count() == 0:
-            break
-        nxt = step.select(
+    left = step.where(~F.col("done")).count()
+    while left:
+        ahead = step.select(
             F.col("objid").alias("a_id"),
             F.col("anc").alias("a_anc"),
             F.col("dist").alias("a_dist"),
             F.col("done").alias("a_done"),
         )
-        step = (
-            step.join(nxt, F.col("anc") == F.col("a_id"), "left")
-            .select(
-                "objid",
-                F.when(F.col("done"), F.col("anc")).otherwise(F.col("a_anc")).alias("anc"),
-                F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("a_dist")).alias("dist"),
-                (F.col("done") | F.col("a_done")).alias("done"),
-            )
-            .checkpoint()
+        moved = (
+            step.where(~F.col("done"))
+            .join(ahead, F.col("anc") == F.col("a_id"), "left")
+            .select("objid", F.col("a_anc").alias("anc"), (F.col("dist") + F.col("a_dist")).alias("dist"), F.col("a_done").alias("done"))
         )
+        step = step.where("done").unionByName(moved).checkpoint()
+        before, left = left, step.where(~F.col("done")).count()
+        # Each round ends the chains of up to twice the length; when it ends none, only cycles are left.
+        if left == before:
+            break
     roots = b.select(F.col("objid").alias("r_id"), F.col("uuid").alias("root_uuid"))
     return step.join(roots, F.col("anc") == F.col("r_id"), "left").select(
         "objid",

@@ -24,3 +24,10 @@ def test_chains_roots_depths_and_cycles(spark):
     assert got[4] == (4, 0, "b") and got[9] == (9, 0, "f")
     for cyc in (5, 6, 7, 8):
         assert got[cyc] == (None, None, None)
+
+
+def test_long_chain_beside_a_cycle(spark):
+    rows = [{"objid": i, "uuid": "a", "parent_id": i - 1 or None} for i in range(1, 1001)]
+    rows += [{"objid": 2001, "uuid": "b", "parent_id": 2002}, {"objid": 2002, "uuid": "b", "parent_id": 2001}]
+    got = {r.objid: (r.root_id, r.depth) for r in chains.block_version_chains(table(spark, "fund_blocks", rows)).collect()}
+    assert got == {**{i: (1, i - 1) for i in range(1, 1001)}, 2001: (None, None), 2002: (None, None)}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Open-ended validity: the ledger marks the current row of a dated dimension
 # with this end date. Rows ending on or after it are treated as open.
@@ -26,10 +26,6 @@ class BlockConfig:
     new_state: str = "N"
     closed_state: str = "T"
     payee_priority: int = 3
-    living_wage: str = "N"
-    living_wage_who: str = "WORKING"
-    all_dog: str = "N"
-    all_sum: str = "N"
     open_end: dt.date = OPEN_END_DATE
     # Tag of the message line holding the payer's account number.
     payer_account_tag: str = "НомСчПл"
@@ -53,7 +49,7 @@ class ExportConfig:
     correction_acc_840: str = "47423840900009020012"
     correction_acc_other: str = "47423978500009020012"
     # The bank's own name; a party carrying it is not printed on internal documents.
-    own_bank_name: str = "СДМ-БАНК"
+    own_bank_name: str | None = None
     internal_party_threshold: str = "15000"
     new_recipient_threshold: str = "100000"
     history_days: int = 365
@@ -69,22 +65,8 @@ class ExportConfig:
     paired_status: str = "3"
     open_day_mark: dt.date = OPEN_DAY_MARK
     payer_hold_class: str = "30233"
-    # Correspondent account and display name of each branch; the last pair is the default.
-    branches: tuple[tuple[str, str, str], ...] = field(
-        default_factory=lambda: (
-            ("382", "30102810300000000685", "000"),
-            ("1228080", "30102810005000000878", "С-ПЕТЕРБУРГ"),
-            ("1368349", "30102810306000000000", "ТВЕРЬ"),
-            ("1787601", "30102810403000000778", "ВОРОНЕЖ"),
-            ("1788104", "30102810504000000843", "ПЕРМЬ"),
-            ("2188666", "30102810807000000745", "Н-НОВГОРОД"),
-            ("1788509", "30102810402000000001", "КРАСНОЯРСК"),
-            ("4975298", "30102810508000000850", "ОМСК"),
-            ("5004115", "30102810609000000088", "РОСТОВ"),
-            ("185746585", "30102810610000000978", "ЕКАТЕРИНБУРГ"),
-        )
-    )
-    default_branch_account: str = "30102810402000000001"
+    # What a branch that the branch list lacks gets.
+    default_branch_account: str | None = None
     default_branch_name: str = "000"
 
 

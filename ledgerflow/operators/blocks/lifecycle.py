@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerflow.config import DEFAULT_BLOCKS, BlockConfig
 from ledgerflow.functions.dates import parse_dmy
@@ -435,9 +436,8 @@ def register_budget_codes(orders: DataFrame, dictionary: DataFrame | None = None
     """Dictionary id of every budget code the orders carry; unseen codes are appended once.
 
     Known codes keep their id; new ones get ids after the dictionary's maximum, in code
-    order. Budget codes form a bounded classification, so numbering the distinct new
-    codes is small work; ids are assigned by ``zipWithIndex`` over the sorted codes,
-    which numbers partitions in parallel instead of funnelling rows through one task.
+    order. Budget codes form a bounded classification, so one window over the distinct
+    new codes is small work however many orders there are.
     """
     codes = orders.select("kbk").where(F.col("kbk").isNotNull() & (F.col("kbk") != "")).distinct()
     spark = orders.sparkSession
@@ -449,9 +449,8 @@ def register_budget_codes(orders: DataFrame, dictionary: DataFrame | None = None
         known = entries.groupBy(F.col("name").alias("kbk")).agg(F.min("id").alias("code_id"))
         top = entries.agg(F.max("id")).first()[0] or 0
     old = codes.join(known, "kbk", "inner")
-    new_codes = codes.join(known, "kbk", "left_anti").orderBy("kbk")
-    numbered = new_codes.rdd.zipWithIndex().map(lambda p: (p[0][0], int(top) + 1 + p[1]))
-    new = spark.createDataFrame(numbered, "kbk string, code_id bigint")
+    place = F.row_number().over(Window.orderBy("kbk"))
+    new = codes.join(known, "kbk", "left_anti").select("kbk", (F.lit(int(top)) + place).cast("long").alias("code_id"))
     return old.select("kbk", "code_id").unionByName(new)
 
 

@@ -180,9 +180,11 @@ def fx_compensation_account(
     postings: DataFrame | None,
     accounts: DataFrame | None,
     ledger_classes: DataFrame | None,
+    fx_links: DataFrame,
 ) -> DataFrame:
     """Compensation account and currency of each margin-linked conversion.
 
+    The posting is the one that a link names; a margin order's other postings don't count.
     The margin posting's debit and credit accounts are resolved to their balance
     position ``ps`` (accounts on (s, cur), ledger classes on (bs, cur, filial)); both
     sides must resolve. A debit ``ps`` of 013, 015, 025 or 030 takes the margin's payer
@@ -198,6 +200,7 @@ def fx_compensation_account(
     if ledger_classes is None:
         ledger_classes = spark.createDataFrame([], "bs string, cur string, filial string, ps string")
     margin_uno = order_numbers(orders, order_ops).select(F.col("order_id").alias("mu_id"), F.col("uno").alias("mu_uno"))
+    margin_uno = margin_uno.join(fx_links, F.col("mu_uno") == F.col("marg_uno"), "left_semi")
     pos = (
         accounts.join(ledger_classes, ["bs", "cur", "filial"])
         .select(F.col("s").alias("p_s"), F.col("cur").alias("p_cur"), "ps")

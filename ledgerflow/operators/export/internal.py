@@ -79,13 +79,16 @@ def internal_party_columns(norm: Column, cfg: ExportConfig = DEFAULT_EXPORT) ->
     operation 148.
     """
     big = F.coalesce(F.col("rcp_amount") >= F.lit(cfg.internal_party_threshold).cast("decimal(18,2)"), F.lit(False))
-    own = cfg.own_bank_name
-    payer_name_ok = F.coalesce(~F.col("pyr_np_fio").contains(own), F.lit(False))
+
+    def foreign(name: str) -> Column:
+        """Whether a party is named and is not the bank itself."""
+        return F.col(name).isNotNull() if cfg.own_bank_name is None else F.coalesce(~F.col(name).contains(cfg.own_bank_name), F.lit(False))
+
     small_name = F.when(F.instr(norm, "//") > 0, F.substring_index(norm, "//", 1)).otherwise(F.col("pyr_np_fio"))
     return {
         "payer_inn": F.when(~is_missing(F.col("pyr_np_idn")) & big, F.col("pyr_np_idn")),
-        "payer_name": F.when(payer_name_ok, F.when(big, norm).otherwise(small_name)),
-        "recipient_name": F.when(F.coalesce(~F.col("rcp_name").contains(own), F.lit(False)), F.col("rcp_name")),
+        "payer_name": F.when(foreign("pyr_np_fio"), F.when(big, norm).otherwise(small_name)),
+        "recipient_name": F.when(foreign("rcp_name"), F.col("rcp_name")),
         "payer_account": F.when(eq("fin_op_id", 148), F.col("pyr_np_ls")),
     }
 

@@ -194,7 +194,7 @@ def enrich_branches(orders: DataFrame, branches: DataFrame | None = None, cfg: E
     """
     spark = orders.sparkSession
     if branches is None:
-        branches = spark.createDataFrame(list(cfg.branches), "filial string, corr_account string, name string")
+        branches = spark.createDataFrame([], "filial string, corr_account string, name string")
     b = branches.select(F.col("filial").alias("b_filial"), F.col("corr_account").alias("b_acc"), F.col("name").alias("b_name"))
     j = orders.join(b, F.col("filial") == F.col("b_filial"), "left")
     return j.select(

@@ -180,7 +180,7 @@ def enrich(
         base, inp.get("fx_settings"), inp.get("accounts"), inp.get("account_attrs"), prepare.branch_key_column(cfg), cfg
     )
     margins = o.join(attached.select(F.col("margin_id").alias("id")).where(F.col("id").isNotNull()), "id", "left_semi")
-    comp = fx.fx_compensation_account(margins, inp.order_ops, inp.get("postings"), inp.get("accounts"), inp.get("ledger_classes"))
+    comp = fx.fx_compensation_account(margins, inp.order_ops, inp.get("postings"), inp.get("accounts"), inp.get("ledger_classes"), inp.fx_links)
     cash_syms = fx.fx_cash_symbols(base.select(*o.columns), ops, inp.get("postings"), inp.get("dictionary")).select(
         "id", F.col("cash_sym").alias("fx_cash_sym")
     )

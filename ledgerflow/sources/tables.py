@@ -102,6 +102,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_branches(spark: SparkSession, root: str) -> DataFrame:
+    """Branches with their correspondent account and display name, from the common lookup table."""
+    lookups = spark.read.parquet(f"{root.rstrip('/')}/lookups.parquet").where("list = 'branches'")
+    return lookups.select(F.col("key1").alias("filial"), F.col("value2").alias("corr_account"), F.col("value1").alias("name")).distinct()
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty DataFrame with the table's declared schema."""
     return spark.createDataFrame([], SCHEMAS[name])

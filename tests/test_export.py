@@ -8,6 +8,7 @@ import os
 from helpers import money, table
 from pyspark.sql import functions as F
 
+from ledgerflow.config import ExportConfig
 from ledgerflow.functions.text import decimal_text
 from ledgerflow.operators.export import fx, interbank, internal, prepare
 from ledgerflow.plans import export as pipeline
@@ -86,17 +87,17 @@ def test_new_recipient_window(spark):
 
 
 def test_internal_party_threshold(spark):
-    names = spark.createDataFrame([(1, "A//B//"), (2, "A//B//"), (3, "СДМ-БАНК")], "id bigint, payer_name_norm string")
+    names = spark.createDataFrame([(1, "A//B//"), (2, "A//B//"), (3, "СВОЙ БАНК")], "id bigint, payer_name_norm string")
     orders = table(
         spark,
         "payment_orders",
         [
             order(id=1, fin_op_code=5, rcp_amount=money(14999.99)),
             order(id=2, fin_op_code=5, rcp_amount=money(15000), fin_op_id=148),
-            order(id=3, fin_op_code=5, pyr_np_fio="ООО СДМ-БАНК", rcp_name="СДМ-БАНК"),
+            order(id=3, fin_op_code=5, pyr_np_fio="ООО СВОЙ БАНК", rcp_name="СВОЙ БАНК"),
         ],
     )
-    got = {r.id: r for r in internal.internal_party_fields(orders, names).collect()}
+    got = {r.id: r for r in internal.internal_party_fields(orders, names, ExportConfig(own_bank_name="СВОЙ БАНК")).collect()}
     assert (got[1].payer_inn, got[1].payer_name, got[1].payer_account) == (None, "A", None)
     assert (got[2].payer_inn, got[2].payer_name, got[2].payer_account) == ("123", "A//B//", "40817810000000000001")
     assert got[3].payer_name is None and got[3].recipient_name is None
@@ -217,3 +218,21 @@ def test_conversion_pair_is_one_document(spark):
         status = {r.id: r.status for r in run.statuses.collect()}
         other = 2 if owner == 1 else 1
         assert status[other] == "3"
+
+
+def test_only_the_linked_posting_gives_the_compensation_account(spark):
+    margin = table(spark, "payment_orders", [order(id=7)])
+    ops = table(spark, "order_ops", [{"order_id": 7, "uno": "linked"}, {"order_id": 7, "uno": "other"}])
+    links = table(spark, "fx_links", [{"dt_uno": "conversion", "marg_uno": "linked"}])
+    postings = spark.createDataFrame([("linked", "A", "B", "810"), ("other", "B", "A", "810")], "uno string, s_dt string, s_kt string, cur string")
+    accounts = spark.createDataFrame([(1, "A", "810", "x", "382"), (2, "B", "810", "y", "382")], "objid bigint, s string, cur string, bs string, filial string")
+    classes = spark.createDataFrame([("x", "810", "382", "013"), ("y", "810", "382", "099")], "bs string, cur string, filial string, ps string")
+    rows = fx.fx_compensation_account(margin, ops, postings, accounts, classes, links).collect()
+    assert [tuple(row) for row in rows] == [(7, 1, "013", "099")]
+
+
+def test_unlisted_branch_gets_the_defaults(spark):
+    branches = spark.createDataFrame([("382", "acc", "Head")], "filial string, corr_account string, name string")
+    orders = table(spark, "payment_orders", [order(id=1), order(id=2, filial="9"), order(id=3, filial=None)])
+    got = {r.id: (r.branch_corr_account, r.branch_name, r.branch_key) for r in prepare.enrich_branches(orders, branches).collect()}
+    assert got == {1: ("acc", "Head", "M"), 2: (None, "000", "9"), 3: (None, "000", None)}

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.blocks import audit, chains, lifecycle, status
+from ledgerflow.operators.blocks import audit, chains, history, lifecycle, status
 from ledgerflow.plans import collection
 from ledgerflow.session import shared_output_dir
 from ledgerflow.sources import ingest
 from ledgerflow.streaming import collection as stream
 from ledgerflow.sources.snapshots import read_version, write_version
-from ledgerflow.sources.tables import Tables
+from ledgerflow.sources.tables import Tables, lookup_list
 
 
 def block_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -47,6 +47,19 @@ def contract_outstanding(spark: SparkSession, root: str) -> DataFrame:
     return status.contract_outstanding(t.fund_blocks, t.block_movements)
 
 
+def daily_block_book(spark: SparkSession, root: str) -> DataFrame:
+    """Open blocks, limits and collected amounts per operating day and currency."""
+    t = Tables(spark, root)
+    days = lookup_list(t.lookups, "calendar").select(F.col("dcomp").alias("day"))
+    return history.daily_block_book(t.fund_blocks, t.block_movements, days)
+
+
+def trace_collected_payments(spark: SparkSession, root: str) -> DataFrame:
+    """What became of the money collected from each block."""
+    t = Tables(spark, root)
+    return history.trace_collected_payments(t.block_docs, t.order_ops, t.payment_orders, t.fund_blocks)
+
+
 # -- collection orders -----------------------------------------------------------------
 
 
@@ -98,10 +111,10 @@ def create_tax_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_payee_details(spark: SparkSession, root: str) -> DataFrame:
-    """Payee detail row of each new block; bank name and city from ``banks`` when the folder has it."""
+    """Payee detail row of each new block; bank name and city come from the lookup table."""
     t = Tables(spark, root)
     base = lifecycle.id_base(t.fund_blocks, t.collection_orders)
-    return lifecycle.create_payee_details(_ctx(t), base, t.optional("banks"))
+    return lifecycle.create_payee_details(_ctx(t), base, lookup_list(t.lookups, "banks"))
 
 
 def correct_blocks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -195,7 +208,7 @@ def process_collection_orders(spark: SparkSession, root: str, out_dir: str | Non
     t = Tables(spark, root)
     run = collection.process_collection_orders(
         t.collection_orders, t.message_lines, t.account_numbers, t.contracts, t.fund_blocks, t.block_movements,
-        t.optional("banks"),
+        lookup_list(t.lookups, "banks"),
     )
     out = out_dir or shared_output_dir(spark, "process_collection_orders")
     write_version(spark, out, 1, run.tables())

@@ -71,28 +71,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("base_id", S), ("period_str", S), ("doc_num", S), ("doc_period_date", D), ("rekv_type", S),
         ("type_id", S), ("supplier_bill_id", S), ("inn_pl", S),
     ),
-    # Lookup tables of the export; optional, each job documents its default when absent.
     "postings": _schema(
         ("uno", S), ("income_type_code", S), ("k_o", S), ("doc_group", S), ("cash_sym_id", L),
-        ("s_dt", S), ("s_kt", S), ("cur", S),
+        ("s_dt", S), ("s_kt", S), ("cur", S), ("account", S), ("kpp", S), ("ocheredn", S), ("ks", S),
+        ("replacement", S), ("acquiring_text", S), ("fee", MONEY), ("external_fee", MONEY),
     ),
-    "posting_accounts": _schema(("uno", S), ("nns", S)),
-    "payment_details": _schema(("uno", S), ("kpp", S), ("ocheredn", S), ("ks", S)),
-    "dictionary": _schema(("id", L), ("ntype", S), ("name", S)),
-    "daily_accounts": _schema(("account", S)),
-    "calendar": _schema(("dcomp", D), ("dreal", D)),
-    "accounts": _schema(("objid", L), ("s", S), ("cur", S), ("bs", S), ("filial", S)),
-    "ledger_classes": _schema(("bs", S), ("cur", S), ("filial", S), ("ps", S)),
-    "account_attrs": _schema(("objid", L), ("name", S), ("value", S)),
-    "banks": _schema(("bic", S), ("name", S), ("city", S)),
-    "fx_settings": _schema(("cur", S), ("branch_key", S), ("name", S), ("s", S)),
-    "op_kinds": _schema(("debit_class", S), ("credit_class", S), ("kind", S)),
-    "purpose_inputs": _schema(
-        ("order_id", L), ("replacement", S), ("acquiring_text", S), ("fee", MONEY), ("external_fee", MONEY),
-    ),
-    "party_names": _schema(("raw_name", S), ("normalised_name", S)),
-    "parties": _schema(
-        ("account", S), ("address", S), ("identity_doc", S), ("tag1", S), ("tag2", S), ("tag3", S),
+    "block_docs": _schema(("uno", S), ("oper_type", S), ("block_id", L)),
+    "lookups": _schema(
+        ("list", S), ("id", L), ("key1", S), ("key2", S), ("key3", S),
+        ("value1", S), ("value2", S), ("value3", S), ("value4", S), ("value5", S),
     ),
 }
 
@@ -102,10 +89,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_branches(spark: SparkSession, root: str) -> DataFrame:
-    """Branches with their correspondent account and display name, from the common lookup table."""
-    lookups = spark.read.parquet(f"{root.rstrip('/')}/lookups.parquet").where("list = 'branches'")
-    return lookups.select(F.col("key1").alias("filial"), F.col("value2").alias("corr_account"), F.col("value1").alias("name")).distinct()
+# Columns of each list in the common lookup table.
+LOOKUP_LISTS: dict[str, dict[str, str]] = {
+    "branches": {"filial": "key1", "name": "value1", "corr_account": "value2"},
+    "calendar": {"dcomp": "try_cast(key1 AS date)", "dreal": "try_cast(value1 AS date)"},
+    "dictionary": {"id": "id", "ntype": "key1", "name": "value1"},
+    "op_kinds": {"debit_class": "key1", "credit_class": "key2", "kind": "value1"},
+    "banks": {"bic": "key1", "name": "value1", "city": "value2"},
+    "ledger_classes": {"bs": "key1", "cur": "key2", "filial": "key3", "ps": "value1"},
+    "accounts": {"s": "key1", "cur": "key2", "bs": "value1", "filial": "value2", "ext_cons_acc": "value3"},
+    "fx_settings": {"cur": "key1", "branch_key": "key2", "name": "key3", "s": "value1"},
+    "party_names": {"raw_name": "key1", "normalised_name": "value1"},
+    "parties": {
+        "account": "key1", "tag1": "value1", "tag2": "value2", "tag3": "value3", "address": "value4", "identity_doc": "value5",
+    },
+    "daily_accounts": {"account": "key1"},
+}
+
+
+def lookup_list(lookups: DataFrame, name: str) -> DataFrame:
+    """One list of the common lookup table under its own column names, repeated rows once."""
+    columns = [f"{source} AS {column}" for column, source in LOOKUP_LISTS[name].items()]
+    return lookups.where(F.col("list") == name).selectExpr(*columns).distinct()
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

@@ -28,6 +28,12 @@ def redirect_margin_orders(orders: DataFrame, order_ops: DataFrame | OrderNumber
 
     id, conversion_id (lowest owning order, NULL if none), skip (the conversion's status is '3').
     """
+    owners = margin_owners(orders, order_ops, fx_links)
+    return owners.select("id", "conversion_id", F.coalesce(F.col("conversion_status") == "3", F.lit(False)).alias("skip"))
+
+
+def margin_owners(orders: DataFrame, order_ops: DataFrame | OrderNumbers, fx_links: DataFrame) -> DataFrame:
+    """The conversion order of each margin order, and that order's status."""
     own = _owners(orders, order_ops, "id", "m_uno")
     margins = own.join(fx_links, F.col("m_uno") == F.col("marg_uno")).select("id", "dt_uno")
     conv_owner = _owners(orders, order_ops, "conv_id", "c_uno")
@@ -36,7 +42,16 @@ def redirect_margin_orders(orders: DataFrame, order_ops: DataFrame | OrderNumber
     )
     status = orders.select(F.col("id").alias("s_id"), F.col("status").alias("s_status"))
     j = j.join(status, F.col("conversion_id") == F.col("s_id"), "left")
-    return j.select("id", "conversion_id", F.coalesce(F.col("s_status") == "3", F.lit(False)).alias("skip"))
+    return j.select("id", "conversion_id", F.col("s_status").alias("conversion_status"))
+
+
+def awaiting_conversion(requested: DataFrame, orders: DataFrame, order_ops: DataFrame, fx_links: DataFrame) -> DataFrame:
+    """Ids of requested margin orders whose conversion has operation numbers but has not arrived yet."""
+    own = order_ops.join(requested.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    linked = own.join(fx_links, F.col("uno") == F.col("marg_uno")).select(F.col("order_id").alias("id"), "dt_uno")
+    conversions = order_ops.select(F.col("order_id").alias("conversion_id"), F.col("uno").alias("dt_uno"))
+    missing = linked.join(conversions, "dt_uno").join(orders.select(F.col("id").alias("conversion_id")), "conversion_id", "left_anti")
+    return missing.select("id").distinct()
 
 
 def attach_margin_orders(orders: DataFrame, order_ops: DataFrame | OrderNumbers, fx_links: DataFrame) -> DataFrame:
@@ -109,7 +124,6 @@ def fx_result_accounts(
     orders: DataFrame,
     fx_settings: DataFrame | None,
     accounts: DataFrame | None,
-    account_attrs: DataFrame | None,
     branch_key: Column,
     cfg: ExportConfig = DEFAULT_EXPORT,
 ) -> DataFrame:
@@ -118,24 +132,18 @@ def fx_result_accounts(
 
     The currency is the recipient's when the payer pays in roubles, else the payer's;
     a currency without settings of its own counts as roubles. Settings give an internal
-    account key per (currency, branch, name), and the account's EXT_CONS_ACC attribute
-    gives the printed number. The settings and attribute tables are small dimensions.
+    account key per (currency, branch, name), and the account's external number
+    (``ext_cons_acc``) is printed. Both tables are small dimensions.
     """
     spark = orders.sparkSession
     if fx_settings is None:
         fx_settings = spark.createDataFrame([], "cur string, branch_key string, name string, s string")
     if accounts is None:
-        accounts = spark.createDataFrame([], "objid bigint, s string, cur string, bs string, filial string")
-    if account_attrs is None:
-        account_attrs = spark.createDataFrame([], "objid bigint, name string, value string")
+        accounts = spark.createDataFrame([], "s string, ext_cons_acc string")
     nat = cfg.national_currency
     cur = F.when(eq("pyr_cur", nat), F.col("rcp_cur")).otherwise(F.col("pyr_cur"))
     fx_cur = F.when(cur.isin(*cfg.fx_setting_currencies), cur).otherwise(F.lit(nat))
-    ext = (
-        accounts.select("objid", F.col("s").alias("a_s"))
-        .join(account_attrs.where(F.col("name") == "EXT_CONS_ACC").select("objid", "value"), "objid")
-        .select("a_s", "value")
-    )
+    ext = accounts.where(F.col("ext_cons_acc").isNotNull()).select(F.col("s").alias("a_s"), F.col("ext_cons_acc").alias("value"))
     resolved = (
         fx_settings.where(F.col("name").isin("S_EXCH_INCOME", "S_EXCH_OUTGO"))
         .join(ext, F.col("s") == F.col("a_s"))
@@ -196,7 +204,7 @@ def fx_compensation_account(
     if postings is None:
         postings = spark.createDataFrame([], "uno string, s_dt string, s_kt string, cur string")
     if accounts is None:
-        accounts = spark.createDataFrame([], "objid bigint, s string, cur string, bs string, filial string")
+        accounts = spark.createDataFrame([], "s string, cur string, bs string, filial string")
     if ledger_classes is None:
         ledger_classes = spark.createDataFrame([], "bs string, cur string, filial string, ps string")
     margin_uno = order_numbers(orders, order_ops).select(F.col("order_id").alias("mu_id"), F.col("uno").alias("mu_uno"))

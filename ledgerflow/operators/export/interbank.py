@@ -290,13 +290,13 @@ def flag_new_recipients(orders: DataFrame, cfg: ExportConfig = DEFAULT_EXPORT, c
     return j.select("id", flag.alias("new_recipient"))
 
 
-def block_transfer_counts(orders: DataFrame, order_ops: DataFrame | OrderNumbers, movements: DataFrame) -> DataFrame:
-    """TRANSFER movements per order's posting number; interbank operation code 6 if any, else 1.
+def block_transfer_counts(orders: DataFrame, order_ops: DataFrame | OrderNumbers, block_docs: DataFrame) -> DataFrame:
+    """TRANSFER documents of funds blocks per order's posting number; interbank operation code 6 if any, else 1.
 
-    A posting is made by a funds block when the movement feed carries a TRANSFER row
+    A posting is made by a funds block when the blocks' documents carry a TRANSFER row
     with its number; rows are counted per number, then summed over the order's numbers.
     """
-    per_uno = movements.where(F.col("kind") == "TRANSFER").groupBy("uno").agg(F.count(F.lit(1)).alias("n"))
+    per_uno = block_docs.where(F.col("oper_type") == "TRANSFER").groupBy("uno").agg(F.count(F.lit(1)).alias("n"))
     ops = order_numbers(orders, order_ops).select("order_id", "uno")
     per_order = ops.join(per_uno, "uno").groupBy("order_id").agg(F.sum("n").alias("transfers"))
     j = orders.select("id").join(per_order, F.col("id") == F.col("order_id"), "left")

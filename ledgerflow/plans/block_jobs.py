@@ -15,7 +15,7 @@ from ledgerflow.plans import collection
 from ledgerflow.session import shared_output_dir
 from ledgerflow.sources import ingest
 from ledgerflow.streaming import collection as stream
-from ledgerflow.sources.snapshots import read_version, write_version
+from ledgerflow.sources.snapshots import latest_version, read_version, write_version
 from ledgerflow.sources.tables import Tables, lookup_list
 
 
@@ -212,17 +212,56 @@ def process_collection_orders(spark: SparkSession, root: str, out_dir: str | Non
     )
     out = out_dir or shared_output_dir(spark, "process_collection_orders")
     write_version(spark, out, 1, run.tables())
+    run.release()
     return read_version(spark, out, 1, "results")
 
 
+def maintain_fund_blocks(spark: SparkSession, root: str, out_dir: str | None = None, period: str = "month") -> DataFrame:
+    """Carry the block table through the log, one committed version per ``period`` (day, month, ...).
+
+    Each run applies its period's orders and recalls to the last committed version and
+    writes the next one with its details and audit rows. Periods already committed under
+    ``out_dir`` are skipped. The final blocks don't depend on the length of a period.
+    """
+    t = Tables(spark, root)
+    out = out_dir or shared_output_dir(spark, "maintain_fund_blocks")
+    start = F.date_trunc(period, "event_time").cast("date")
+    events = t.collection_orders.select(start.alias("start"), F.col("parent_doc_id").alias("named")).unionByName(
+        t.order_recalls.select(start.alias("start"), F.col("doc_id").alias("named"))
+    )
+    named = events.agg(F.max("named")).first()[0] or 0
+    current = t.fund_blocks.select("*", F.lit("GIVEN").alias("origin"), F.col("objid").alias("origin_id"))
+    done = latest_version(spark, out)
+    if done is not None:
+        current = read_version(spark, out, done, "fund_blocks")
+    for row in events.select("start").distinct().orderBy("start").collect():  # a row per calendar period
+        version = int(row.start.strftime("%Y%m%d"))
+        if done is not None and version <= done:
+            continue
+        run = collection.maintain_blocks(
+            current, t.collection_orders.where(start == F.lit(row.start)), t.order_recalls.where(start == F.lit(row.start)),
+            t.message_lines, t.account_numbers, t.contracts, max(lifecycle.id_base(current), int(named) + 1),
+            t.block_movements, lookup_list(t.lookups, "banks"),
+        )
+        write_version(spark, out, version, run.tables())
+        run.release()
+        current = read_version(spark, out, version, "fund_blocks")
+    return current.select("origin", "origin_id", "parent_id", "uuid", "dog_id", "state", "sum_limit", "date_b", "date_e")
+
+
 def stream_collection_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The order log read as a stream (all available files), then the results from its state."""
+    """The order log read as a stream (all available files); writes the same tables as the batch job."""
     t = Tables(spark, root)
     out = out_dir or shared_output_dir(spark, "stream_collection_orders")
     q = stream.start_collection_stream(
         spark, f"{root}/collection_orders.parquet", f"{out}/state", f"{out}/checkpoint",
-        t.fund_blocks, t.message_lines, t.account_numbers, t.contracts, t.block_movements,
+        t.fund_blocks, t.message_lines, t.account_numbers, t.contracts, t.block_movements, lookup_list(t.lookups, "banks"),
+        base=lifecycle.id_base(t.fund_blocks, t.collection_orders),
     )
     q.awaitTermination()
-    run = stream.collection_stream_run(spark, f"{out}/state", t.message_lines, t.account_numbers, t.contracts, t.block_movements)
-    return run.results
+    run = stream.collection_stream_run(
+        spark, f"{out}/state", t.message_lines, t.account_numbers, t.contracts, t.block_movements, lookup_list(t.lookups, "banks")
+    )
+    write_version(spark, f"{out}/tables", 1, run.tables())
+    run.release()
+    return read_version(spark, f"{out}/tables", 1, "results")

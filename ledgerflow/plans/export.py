@@ -30,24 +30,6 @@ from ledgerflow.operators.export import fx, interbank, internal, layouts, prepar
 from ledgerflow.operators.export.prepare import CASH, CONVERSION, INTERBANK, INTERNAL
 from ledgerflow.session import ensure_checkpoint_dir
 
-OPTIONAL_TABLES = (
-    "postings",
-    "posting_accounts",
-    "payment_details",
-    "dictionary",
-    "daily_accounts",
-    "calendar",
-    "accounts",
-    "ledger_classes",
-    "account_attrs",
-    "fx_settings",
-    "op_kinds",
-    "purpose_inputs",
-    "party_names",
-    "parties",
-    "branches",
-)
-
 HELD = "HELD"
 SKIPPED = "SKIPPED"
 PAIRED = "PAIRED"
@@ -62,8 +44,10 @@ class ExportInputs:
     order_ops: DataFrame
     fx_links: DataFrame
     tax_details: DataFrame
-    movements: DataFrame | None = None
+    block_docs: DataFrame | None = None
     lookups: dict[str, DataFrame] = field(default_factory=dict)
+    # Orders arrive over time: a margin order waits for its conversion.
+    wait_for_conversions: bool = False
 
     def get(self, name: str) -> DataFrame | None:
         return self.lookups.get(name)
@@ -76,6 +60,12 @@ class ExportRun:
     registry: DataFrame
     statuses: DataFrame
     rejects: DataFrame
+    cached: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop the run's cached tables once its results are written."""
+        for df in self.cached:
+            df.unpersist()
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -92,15 +82,46 @@ def requested_orders(orders: DataFrame) -> DataFrame:
     return orders.where(~F.coalesce(F.col("status").isin("2", "3"), F.lit(False)))
 
 
+def _posting_columns(inp: ExportInputs, *columns: str) -> DataFrame | None:
+    """``uno`` and some columns of the postings that have a value in one of them."""
+    postings = inp.get("postings")
+    if postings is None or not set(columns) <= set(postings.columns):
+        return None
+    return postings.select("uno", *columns).dropna("all", subset=list(columns))
+
+
+def debit_accounts(inp: ExportInputs) -> DataFrame | None:
+    """Debit account to print per posting, where the ledger names one."""
+    accounts = _posting_columns(inp, "account")
+    return None if accounts is None else accounts.withColumnRenamed("account", "nns")
+
+
+def payment_details(inp: ExportInputs) -> DataFrame | None:
+    """Recipient KPP, queue rank and correspondent account per posting that has any."""
+    return _posting_columns(inp, "kpp", "ocheredn", "ks")
+
+
+def purpose_inputs(inp: ExportInputs, orders: DataFrame) -> DataFrame | None:
+    """Purpose text and fees of each order: the same on all of its postings, so one row is kept."""
+    columns = ("replacement", "acquiring_text", "fee", "external_fee")
+    texts = _posting_columns(inp, *columns)
+    if texts is None:
+        return None
+    return prepare.order_numbers(orders, inp.order_ops).join(texts, "uno").groupBy("order_id").agg(*[F.max(c).alias(c) for c in columns])
+
+
 def gate_requests(inp: ExportInputs, requested: DataFrame, cfg: ExportConfig) -> DataFrame:
     """Requested orders with their gate outcome and the id of the order to render.
 
+    A conversion and its margin order share one document. Once it is written, or is being
+    written for the other leg, a leg is PAIRED, even if its own operating day is open.
     Columns: req_id, eff_id, redirected, gate (HELD, SKIPPED, PAIRED or NULL to render).
     """
     held = prepare.hold_open_day(requested, inp.get("daily_accounts"), inp.get("calendar"), cfg)
-    redirect = fx.redirect_margin_orders(inp.orders, inp.order_ops, inp.fx_links).select(
-        F.col("id").alias("r_id"), "conversion_id", F.col("skip").alias("conv_done")
-    )
+    if inp.wait_for_conversions:
+        waiting = fx.awaiting_conversion(requested, inp.orders, inp.order_ops, inp.fx_links).withColumn("waits", F.lit(True))
+        held = held.join(waiting, "id", "left").select("id", (F.col("held") | F.col("waits").isNotNull()).alias("held"))
+    redirect = fx.margin_owners(inp.orders, inp.order_ops, inp.fx_links).withColumnRenamed("id", "r_id")
     r = (
         requested.select("id", "grp")
         .join(held, "id")
@@ -111,10 +132,14 @@ def gate_requests(inp: ExportInputs, requested: DataFrame, cfg: ExportConfig) ->
             prepare.suppressed_column(cfg).alias("suppressed"),
             F.col("conversion_id").isNotNull().alias("redirected"),
             F.coalesce("conversion_id", "id").alias("eff_id"),
-            F.coalesce("conv_done", F.lit(False)).alias("conv_done"),
+            "conversion_status",
         )
     )
-    first_gate = F.when(F.col("held"), F.lit(HELD)).when(F.col("suppressed") | F.col("conv_done"), F.lit(SKIPPED))
+    first_gate = (
+        F.when(F.col("conversion_status") == cfg.exported_status, F.lit(PAIRED))
+        .when(F.col("held"), F.lit(HELD))
+        .when(F.col("suppressed") | (F.col("conversion_status") == cfg.paired_status), F.lit(SKIPPED))
+    )
     r = r.withColumn("gate", first_gate)
     # One document per pair: the conversion itself if it is requested and passes, else the lowest margin.
     passing = r.where(F.col("gate").isNull())
@@ -122,7 +147,8 @@ def gate_requests(inp: ExportInputs, requested: DataFrame, cfg: ExportConfig) ->
         F.min(F.struct((~(F.col("req_id") == F.col("eff_id"))).alias("not_self"), F.col("req_id").alias("rid"))).alias("o")
     ).select(F.col("eff_id").alias("o_eff"), F.col("o.rid").alias("owner"))
     r = r.join(owner, F.col("eff_id") == F.col("o_eff"), "left")
-    gate = F.when(F.col("gate").isNotNull(), F.col("gate")).when(F.col("req_id") != F.col("owner"), F.lit(PAIRED))
+    shares = (F.col("req_id") != F.col("owner")) & (F.col("gate").isNull() | (F.col("gate") == HELD))
+    gate = F.when(shares, F.lit(PAIRED)).otherwise(F.col("gate"))
     return r.select("req_id", "eff_id", "redirected", gate.alias("gate"))
 
 
@@ -133,16 +159,17 @@ def rendered_orders(inp: ExportInputs, gates: DataFrame, cfg: ExportConfig) -> D
     cleaned = prepare.clean_text(F.col("tex"), cfg)
     raw_one_line = F.translate(F.translate(F.col("tex"), "\n", " "), "\r", "")
     e = e.withColumn("purpose", F.when(F.col("redirected"), raw_one_line).otherwise(cleaned))
-    enriched = prepare.enrich_purpose(e.where(~F.col("redirected")), inp.get("purpose_inputs"))
+    enriched = prepare.enrich_purpose(e.where(~F.col("redirected")), purpose_inputs(inp, e))
     return enriched.unionByName(e.where(F.col("redirected")))
 
 
 def enrich(
-    inp: ExportInputs, e: DataFrame, cfg: ExportConfig, now: dt.datetime, links: DataFrame | None = None
+    inp: ExportInputs, e: DataFrame, cfg: ExportConfig, now: dt.datetime, links: DataFrame, cached: list[DataFrame]
 ) -> DataFrame:
     """Every lookup the layouts need, joined to the rendered orders by id.
 
-    ``links`` is ``attach_margin_orders`` over all orders, when the caller has it.
+    ``links`` is ``attach_margin_orders`` over all orders. Tables cached on the way are
+    added to ``cached``, for the caller to release.
     """
     o = inp.orders
     spark = o.sparkSession
@@ -158,33 +185,45 @@ def enrich(
     ids = base.select("id")
     ops = prepare.OrderNumbers(prepare.order_numbers(ids, inp.order_ops).persist(StorageLevel.MEMORY_AND_DISK))
     summary = interbank.tax_summary(ids, ops, inp.tax_details).persist(StorageLevel.MEMORY_AND_DISK)
+    cached += [ops.rows, summary]
     nums = prepare.resolve_doc_numbers(base, ops).select(
         "id", "doc_num", "display_num", F.col("outcome").alias("num_outcome")
     )
     tax = interbank.enrich_tax_details(ids, ops, inp.tax_details, inp.get("dictionary"), summary=summary)
     bills = summary.select(F.col("order_id").alias("id"), "bill_rows", "bill_value")
-    posts = interbank.enrich_postings(ids, ops, inp.get("postings"), inp.get("posting_accounts"))
-    details = interbank.enrich_payment_details(ids, ops, inp.get("payment_details"))
+    posts = interbank.enrich_postings(ids, ops, inp.get("postings"), debit_accounts(inp))
+    details = interbank.enrich_payment_details(ids, ops, payment_details(inp))
     ident = interbank.enrich_payer_identity(base.select("id", "pyr_np_ls"), inp.get("parties"))
     names = interbank.normalised_names(base.select("id", "pyr_np_fio"), inp.get("party_names"))
     newrec = interbank.flag_new_recipients(o, cfg, candidates=ids).select("id", "new_recipient")
-    if inp.movements is not None:
-        transfers = interbank.block_transfer_counts(ids, ops, inp.movements).select("id", "operation_code")
+    if inp.block_docs is not None:
+        transfers = interbank.block_transfer_counts(ids, ops, inp.block_docs).select("id", "operation_code")
     else:
         transfers = ids.select("id", F.lit("1").alias("operation_code"))
     # Margin orders are found among all orders, not only the rendered ones.
-    if links is None:
-        links = fx.attach_margin_orders(o, inp.order_ops, inp.fx_links)
-    attached = links.join(ids, "id", "left_semi")
+    attached = links.where(F.col("margin_id").isNotNull()).join(ids, "id", "left_semi")
     results = fx.fx_result_accounts(
-        base, inp.get("fx_settings"), inp.get("accounts"), inp.get("account_attrs"), prepare.branch_key_column(cfg), cfg
+        base, inp.get("fx_settings"), inp.get("accounts"), prepare.branch_key_column(cfg), cfg
     )
-    margins = o.join(attached.select(F.col("margin_id").alias("id")).where(F.col("id").isNotNull()), "id", "left_semi")
+    margins = o.join(attached.select(F.col("margin_id").alias("id")), "id", "left_semi")
     comp = fx.fx_compensation_account(margins, inp.order_ops, inp.get("postings"), inp.get("accounts"), inp.get("ledger_classes"), inp.fx_links)
     cash_syms = fx.fx_cash_symbols(base.select(*o.columns), ops, inp.get("postings"), inp.get("dictionary")).select(
         "id", F.col("cash_sym").alias("fx_cash_sym")
     )
 
+    # Margin orders and their compensation are looked up for linked conversions only; the
+    # other orders, nearly all, never meet a join on a missing margin id.
+    m = o.select(
+        F.col("id").alias("margin_id"),
+        F.col("pyr_ls").alias("m_pyr_ls"),
+        F.col("pyr_cur").alias("m_pyr_cur"),
+        F.col("pyr_amount").alias("m_pyr_amount"),
+        F.col("rcp_ls").alias("m_rcp_ls"),
+        F.col("rcp_cur").alias("m_rcp_cur"),
+        F.col("rcp_amount").alias("m_rcp_amount"),
+    )
+    paired = attached.select("id", "margin_id").join(m, "margin_id", "left").join(comp, "margin_id", "left")
+
     j = (
         e.join(nums, "id", "left")
         .join(tax, "id", "left")
@@ -195,24 +234,10 @@ def enrich(
         .join(names, "id", "left")
         .join(newrec, "id", "left")
         .join(transfers, "id", "left")
-        .join(attached.select("id", "margin_id"), "id", "left")
+        .join(paired, "id", "left")
         .join(results, "id", "left")
         .join(cash_syms, "id", "left")
     )
-    # Margin order columns and its compensation lookup (conversions only).
-    m = o.select(
-        F.col("id").alias("m_id"),
-        F.col("pyr_ls").alias("m_pyr_ls"),
-        F.col("pyr_cur").alias("m_pyr_cur"),
-        F.col("pyr_amount").alias("m_pyr_amount"),
-        F.col("rcp_ls").alias("m_rcp_ls"),
-        F.col("rcp_cur").alias("m_rcp_cur"),
-        F.col("rcp_amount").alias("m_rcp_amount"),
-    )
-    j = j.join(m, F.col("margin_id") == F.col("m_id"), "left").join(
-        comp.withColumnRenamed("margin_id", "c_margin_id"), F.col("margin_id") == F.col("c_margin_id"), "left"
-    )
-
     # Row-level fields of every layout.
     debit, credit = internal.debit_credit_columns(cfg)
     party = internal.internal_party_columns(F.col("payer_name_norm"), cfg)
@@ -310,7 +335,8 @@ def export_payment_orders(
     e = rendered_orders(inp, gates, cfg).checkpoint()
     # Conversion to margin links are needed by the enrichment and by the status changes.
     links = fx.attach_margin_orders(inp.orders, inp.order_ops, inp.fx_links).persist(StorageLevel.MEMORY_AND_DISK)
-    j = enrich(inp, e, cfg, now, links).checkpoint()
+    cached = [gates, links]
+    j = enrich(inp, e, cfg, now, links, cached).checkpoint()
     c = {
         "doc_num": F.col("doc_num"),
         "posting_date": F.col("posting_date"),
@@ -331,6 +357,7 @@ def export_payment_orders(
         F.col("id").alias("doc_id"),
         "doc_kind",
         "directory",
+        F.coalesce("grp", F.lit("nogrp")).alias("batch"),
         "file_name",
         reject_reason(cfg).alias("reason"),
         flds.alias("fields"),
@@ -359,7 +386,7 @@ def export_payment_orders(
     )
     statuses = export_statuses(inp, outcomes, now, cfg, links)
     rejects = outcomes.where(F.col("outcome") == REJECTED).select("order_id", "doc_id", "doc_kind", "reason")
-    return ExportRun(outcomes=outcomes, documents=written.where(F.col("doc_kind").isNotNull()), registry=registry, statuses=statuses, rejects=rejects)
+    return ExportRun(outcomes=outcomes, documents=written.where(F.col("doc_kind").isNotNull()), registry=registry, statuses=statuses, rejects=rejects, cached=[*cached, docs, outcomes])
 
 
 def export_statuses(

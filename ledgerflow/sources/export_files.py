@@ -48,23 +48,26 @@ def _writer(root: str):
         tmp = None
         count = 0
         size = 0
-        out = []
+        folders = set()
 
-        def close():
+        def close() -> Iterator[pd.DataFrame]:
             nonlocal handle
             if handle is not None:
                 handle.close()
                 filesystem.move(tmp, open_path)
-                out.append((cur_dir, cur_name, open_path, count, size))
                 handle = None
+                yield pd.DataFrame([(cur_dir, cur_name, open_path, count, size)], columns=columns)
 
+        columns = ["directory", "file_name", "path", "documents", "bytes"]
         cur_dir = cur_name = None
         for pdf in batches:
             for directory, name, text in zip(pdf["directory"], pdf["file_name"], pdf["text"]):
                 path = posixpath.join(base, directory, name)
                 if path != open_path:
-                    close()
-                    filesystem.create_dir(posixpath.join(base, directory), recursive=True)
+                    yield from close()
+                    if directory not in folders:
+                        filesystem.create_dir(posixpath.join(base, directory), recursive=True)
+                        folders.add(directory)
                     open_path, cur_dir, cur_name = path, directory, name
                     tmp = f"{path}.tmp-{uuid.uuid4().hex}"
                     handle = filesystem.open_output_stream(tmp)
@@ -73,8 +76,7 @@ def _writer(root: str):
                 handle.write(data)
                 count += 1
                 size += len(data)
-        close()
-        yield pd.DataFrame(out, columns=["directory", "file_name", "path", "documents", "bytes"])
+        yield from close()
 
     return write
 
@@ -94,6 +96,20 @@ def write_export_files(docs: DataFrame, root: str, manifest_path: str, partition
     return spark.read.parquet(manifest_path)
 
 
+def write_branch_batches(docs: DataFrame, root: str, manifest_path: str) -> DataFrame:
+    """Write (doc_id, directory, batch, text) documents as one file per branch and batch.
+
+    Documents stand in a file by ascending id. Returns a row per complete file:
+    directory, batch, file_name, documents, document_ids.
+    """
+    named = docs.select("doc_id", "directory", "batch", F.concat(F.lit("batch_"), F.url_encode("batch"), F.lit(".exp")).alias("file_name"), "text")
+    written = write_export_files(named.withColumnRenamed("doc_id", "seq"), root, manifest_path)
+    contents = named.groupBy("directory", "batch", "file_name").agg(F.sort_array(F.collect_list("doc_id")).alias("document_ids"))
+    return contents.join(written.select("directory", "file_name", "documents"), ["directory", "file_name"]).select(
+        "directory", "batch", "file_name", "documents", "document_ids"
+    )
+
+
 def export_registry(docs: DataFrame, max_chars: int = 4000) -> DataFrame:
     """Registry row per requested order: file name and the first 4,000 characters of its text."""
     return docs.select(

@@ -9,7 +9,6 @@ as the state of the streaming jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MARKER = "_COMMITTED"
 
@@ -73,17 +72,6 @@ def read_version(spark: SparkSession, root: str, version: int, name: str) -> Dat
     return spark.read.parquet(f"{version_path(root, version)}/{name}")
 
 
-def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Next version of a keyed table from rows to insert or replace whole.
-
-    ``changes`` has the snapshot's columns; a changed key replaces its row (NULLs
-    included, as NULL is a valid new value) and a new key is inserted.
-    """
-    marked = changes.select(*[F.col(c) for c in snapshot.columns], F.lit(True).alias("_changed"))
-    kept = snapshot.join(changes.select(key), key, "left_anti")
-    return kept.unionByName(marked.drop("_changed"))
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to ``path`` and read it back: a cut in the lineage that costs one pass."""
     df.write.mode("overwrite").parquet(path)

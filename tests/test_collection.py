@@ -7,7 +7,7 @@ import datetime as dt
 from helpers import OPEN, money, table, ts
 
 from ledgerflow.operators.blocks import lifecycle as L
-from ledgerflow.plans import collection
+from ledgerflow.plans import block_jobs, collection
 
 TAG = "НомСчПл"
 
@@ -279,3 +279,28 @@ def test_resolve_audit_matches_brute_force(spark):
             hit = out.get((r, k))
         expected[(r, k)] = hit or ("WAIT", "waiting")
     assert got == expected
+
+
+def test_maintained_blocks_do_not_depend_on_the_periods(spark, workdir):
+    orders, lines, numbers, contracts, blocks = _inputs(spark)
+    recalls = [
+        {"request_id": 1, "event_time": ts(6), "doc_id": 10},  # a later correction closes it again
+        {"request_id": 2, "event_time": ts(16), "doc_id": 13},
+        {"request_id": 3, "event_time": ts(16), "doc_id": 999},
+    ]
+    tables = {
+        "collection_orders": orders, "message_lines": lines, "account_numbers": numbers, "contracts": contracts, "fund_blocks": blocks,
+        "order_recalls": table(spark, "order_recalls", recalls), "block_movements": table(spark, "block_movements", []),
+        "lookups": table(spark, "lookups", [{"list": "banks", "id": 0, "key1": "B", "value1": "Bank"}]),
+    }
+    for name, df in tables.items():
+        df.coalesce(1).write.parquet(f"{workdir}/{name}.parquet")
+    once = block_jobs.maintain_fund_blocks(spark, workdir, f"{workdir}/year", "year")
+    weekly = block_jobs.maintain_fund_blocks(spark, workdir, f"{workdir}/week", "week")
+    again = block_jobs.maintain_fund_blocks(spark, workdir, f"{workdir}/week", "week")
+    rows = sorted(map(str, once.collect()))
+    assert rows == sorted(map(str, weekly.collect())) == sorted(map(str, again.collect()))
+    given = {r.origin_id: (r.state, r.date_e) for r in once.where("origin = 'GIVEN'").collect()}
+    assert given[10] == ("T", ts(12)) and given[13] == ("T", ts(16)) and given[12] == ("T", ts(17))
+    added = {r.origin_id: (r.parent_id, r.sum_limit) for r in once.where("origin = 'ORDER'").collect()}
+    assert added[8] == (10, money(60)) and added[1] == (None, money(10)) and 11 not in added

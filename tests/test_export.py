@@ -236,3 +236,52 @@ def test_unlisted_branch_gets_the_defaults(spark):
     orders = table(spark, "payment_orders", [order(id=1), order(id=2, filial="9"), order(id=3, filial=None)])
     got = {r.id: (r.branch_corr_account, r.branch_name, r.branch_key) for r in prepare.enrich_branches(orders, branches).collect()}
     assert got == {1: ("acc", "Head", "M"), 2: (None, "000", "9"), 3: (None, "000", None)}
+
+
+def _pair(spark, statuses=("0", "0"), **margin):
+    """A conversion (1) with its margin order (2)."""
+    rows = [
+        order(id=1, status=statuses[0], fin_op_code=3, rcp_cur="840", rcp_ls="40817840000000000001", pyr_amount=money(9000), rcp_amount=money(100)),
+        order(id=2, status=statuses[1], fin_op_code=9, pyr_amount=money(10), rcp_amount=money(10), **margin),
+    ]
+    ops = table(spark, "order_ops", [{"order_id": 1, "uno": "C"}, {"order_id": 2, "uno": "M"}])
+    links = table(spark, "fx_links", [{"dt_uno": "C", "marg_uno": "M"}])
+    return table(spark, "payment_orders", rows), ops, links
+
+
+def test_a_held_margin_order_is_exported_with_its_conversion(spark):
+    orders, ops, links = _pair(spark, pyr_ls="30233810000000000001")
+    calendar = spark.createDataFrame([(dt.date(2025, 3, 5), dt.date(4012, 12, 31))], "dcomp date, dreal date")
+    daily = spark.createDataFrame([("20202810000000000002",)], "account string")
+    inp = pipeline.ExportInputs(orders, ops, links, table(spark, "tax_details", []), lookups={"calendar": calendar, "daily_accounts": daily})
+    run = pipeline.export_payment_orders(inp, NOW)
+    assert {r.order_id: r.outcome for r in run.outcomes.collect()} == {1: "EXPORTED", 2: "PAIRED"}
+    assert {r.id: r.status for r in run.statuses.collect()}[2] == "3"
+
+
+def test_a_margin_order_after_its_exported_conversion_needs_no_document(spark):
+    orders, ops, links = _pair(spark, statuses=("2", "0"))
+    run = pipeline.export_payment_orders(pipeline.ExportInputs(orders, ops, links, table(spark, "tax_details", [])), NOW)
+    assert run.documents.count() == 0
+    assert [(r.id, r.status) for r in run.statuses.collect()] == [(2, "3")]
+
+
+def test_a_margin_order_waits_for_a_conversion_that_has_not_arrived(spark):
+    orders, ops, links = _pair(spark)
+    alone = orders.where("id = 2")
+    inp = pipeline.ExportInputs(alone, ops, links, table(spark, "tax_details", []), wait_for_conversions=True)
+    assert [r.outcome for r in pipeline.export_payment_orders(inp, NOW).outcomes.collect()] == ["HELD"]
+
+
+def test_one_file_per_branch_and_batch(spark, workdir):
+    docs = spark.createDataFrame(
+        [(10, "382", "7", "b€"), (2, "382", "7", "a\nа"), (3, "382", "nogrp", "c"), (4, "OTHER", "7", "d")],
+        "doc_id bigint, directory string, batch string, text string",
+    )
+    for attempt in range(2):  # the second run replaces the files
+        files = export_files.write_branch_batches(docs, f"{workdir}/files", f"{workdir}/manifest{attempt}").collect()
+        held = {(r.directory, r.batch): (r.documents, r.document_ids) for r in files}
+        assert held == {("382", "7"): (2, [2, 10]), ("382", "nogrp"): (1, [3]), ("OTHER", "7"): (1, [4])}
+        name = next(r.file_name for r in files if r.document_ids == [2, 10])
+        with open(os.path.join(workdir, "files", "382", name), "rb") as fh:
+            assert fh.read() == "a\nа\nb?\n".encode("cp866")

@@ -43,15 +43,10 @@ def test_stream_equals_batch_and_replay_is_idempotent(spark, workdir):
 def _export_inputs(spark, root):
     import datetime as dt
 
-    from ledgerflow.plans import export as pipeline
+    from ledgerflow.plans.export_jobs import export_inputs
     from ledgerflow.sources.tables import Tables
 
-    t = Tables(spark, root)
-
-    def inputs(orders):
-        return pipeline.ExportInputs(orders, t.order_ops, t.fx_links, t.tax_details, t.block_movements)
-
-    return t, inputs, dt.datetime(2026, 1, 1)
+    return Tables(spark, root), lambda orders: export_inputs(spark, root, orders), dt.datetime(2026, 1, 1)
 
 
 def test_export_stream_one_batch_equals_batch_export(spark, data_root, workdir):
@@ -105,3 +100,18 @@ def test_committed_versions_need_their_marker(spark, workdir):
     assert snapshots.committed_versions(spark, f"{workdir}/t") == [1, 2]
     assert snapshots.latest_version(spark, f"{workdir}/t") == 2
     assert snapshots.committed_versions(spark, f"{workdir}/missing") == []
+
+
+def test_a_block_made_and_corrected_by_the_stream_stays_live_once(spark, workdir):
+    orders, lines, numbers, contracts, blocks = _inputs(spark)
+    first = orders.where("request_id = 1").withColumn("unique_code", F.lit("NEW"))
+    # The stream numbers blocks from the highest given id (13) plus one, plus the request id.
+    for request, parent in ((1, 0), (2, 15), (3, 16)):
+        part = first.withColumns({"request_id": F.lit(request).cast("long"), "parent_doc_id": F.lit(parent).cast("long")})
+        part.withColumn("event_time", F.col("event_time") + F.make_dt_interval(F.lit(request))).coalesce(1).write.parquet(f"{workdir}/src/p{request}")
+    args = (lines, numbers, contracts)
+    stream.start_collection_stream(
+        spark, f"{workdir}/src/*", f"{workdir}/state", f"{workdir}/ckpt", blocks, *args, max_files_per_trigger=1
+    ).awaitTermination()
+    made = stream.collection_stream_run(spark, f"{workdir}/state", *args).blocks.where("uuid = 'NEW'").collect()
+    assert {(r.objid, r.state, r.parent_id) for r in made} == {(15, "T", None), (16, "T", 15), (17, "N", 16)}

@@ -216,8 +216,8 @@ def process_collection_orders(spark: SparkSession, root: str, out_dir: str | Non
     return read_version(spark, out, 1, "results")
 
 
-def maintain_fund_blocks(spark: SparkSession, root: str, out_dir: str | None = None, period: str = "month") -> DataFrame:
-    """Carry the block table through the log, one committed version per ``period`` (day, month, ...).
+def maintain_fund_blocks(spark: SparkSession, root: str, out_dir: str | None = None, period: str = "quarter") -> DataFrame:
+    """Carry the block table through the log, one committed version per ``period`` (day, week, month, ...).
 
     Each run applies its period's orders and recalls to the last committed version and
     writes the next one with its details and audit rows. Periods already committed under

@@ -161,13 +161,12 @@ def pack_examples(
 
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
-    """Pack whole documents for training with production limits; ids are summarised by their CRC-32."""
-    tokenizer = share_tokenizer(documents.sparkSession, tokenizer_file("word_bpe_49k.json"))
-    return pack_examples(documents, tokenizer).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "loss_tokens"
-    )
+    """Pack whole documents for training with production limits; each piece comes with its ids."""
+    return pack_examples(documents, share_tokenizer(documents.sparkSession, tokenizer_file("word_bpe_49k.json")))
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents of a folder of tables as pieces of packed sequences."""
-    return packed_pieces(read_corpus_table(spark, root, "documents"))
+    """All documents of a folder of tables as pieces of packed sequences; ids are summarised by their CRC-32."""
+    return packed_pieces(read_corpus_table(spark, root, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "loss_tokens"
+    )

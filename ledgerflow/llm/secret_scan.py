@@ -32,7 +32,10 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 #: A sign of assignment: =, :, :=, =>; not a comparison or a doubled colon.
 _SIGN = re.compile(r"(?<![=!<>:+*/%&|^~-])(?::=|=>|=(?![=~])|:(?![:=/]))")
 _STRING = r""""(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'"""
-_VALUE = re.compile(rf"""[ \t]*(?:[rbuf]{{0,2}}(?P<string>{_STRING})|(?P<name>[A-Za-z_$][\w$.]*)|(?P<bare>[^\s"',;#()\[\]{{}}<>]+))""")
+#: An unquoted value goes on to white space, a quote, a bracket, a comma, a semicolon or an arrow, whatever signs it holds.
+_VALUE = re.compile(rf"""[ \t]*(?:[rbuf]{{0,2}}(?P<string>{_STRING})|(?P<bare>(?!#)(?:(?!->)[^\s"',;()\[\]{{}}<>])+))""")
+_NAME = re.compile(r"[A-Za-z_$][\w$.]*")
+_ADDRESS = re.compile(r"[A-Za-z][\w+.-]*://[^\s@]*$")
 _JOIN = re.compile(rf"""[ \t]*(?:\+|\.\.|\\\n)?[ \t]*(?P<string>{_STRING})""")
 
 #: How strongly a part of a name speaks of a credential; a literal needs SECRET_SCORE in all.
@@ -68,6 +71,7 @@ def assigned_literals(text: str) -> dict[tuple[int, int], set[str]]:
     spans: dict[str, set[tuple[int, int]]] = {}
     copies: dict[str, set[str]] = {}  # from a constant to the names that take its value
     names: dict[tuple[int, int], set[str]] = {}
+    bare_end = 0  # of the last unquoted value; signs within it have values that end there too
     for sign in _SIGN.finditer(text):
         end = sign.start()
         while end and text[end - 1] in " \t\"']":
@@ -75,21 +79,32 @@ def assigned_literals(text: str) -> dict[tuple[int, int], set[str]]:
         start = end
         while start and (text[start - 1].isalnum() or text[start - 1] in "_$.-"):
             start -= 1
-        name, value = text[start:end].strip(".-"), _VALUE.match(text, sign.end())
-        if not name or not value or text[value.end() : value.end() + 1] in ("(", "["):  # a call or a lookup is no literal
+        name, low, high, string = text[start:end].strip(".-"), sign.end(), bare_end, None
+        if low >= bare_end:
+            value = _VALUE.match(text, low)
+            if not value:
+                continue
+            string = value["string"] and value
+            low, high = value.span("string" if string else "bare")
+            if not string:
+                bare_end = high
+        if not name or text[high : high + 1] in ("(", "["):  # a call or a lookup is no literal
             continue
-        if value["name"]:
-            copies.setdefault(value["name"], set()).add(name)
-        found = value
-        while found and not value["name"]:
-            kind = "string" if found["string"] else "bare"
-            low, high = found.span(kind)
-            span = (low + 1, high - 1) if kind == "string" else (low, high)
-            names.setdefault(span, set()).add(name)
-            spans.setdefault(name, set()).add(span)
-            found = _JOIN.match(text, found.end()) if kind == "string" else None
-        if value["name"] and value["name"] not in spans:  # an unquoted word of a configuration file
-            names.setdefault(value.span("name"), set()).add(name)
+        if string:
+            while string:
+                low, high = string.span("string")
+                names.setdefault((low + 1, high - 1), set()).add(name)
+                spans.setdefault(name, set()).add((low + 1, high - 1))
+                string = _JOIN.match(text, high)
+            continue
+        constant = _NAME.fullmatch(text, low, high)
+        if constant:
+            copies.setdefault(constant[0], set()).add(name)
+            if constant[0] not in spans:  # an unquoted word of a configuration file
+                names.setdefault((low, high), set()).add(name)
+        elif name_score(name) > 1 or not _ADDRESS.match(text[low:high]):  # an address alone is public
+            names.setdefault((low, high), set()).add(name)
+            spans.setdefault(name, set()).add((low, high))
     for constant in [name for name in spans if name in copies]:
         reached, ahead = set(), [constant]
         while ahead:

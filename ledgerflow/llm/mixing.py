@@ -2,8 +2,9 @@
 
 A source's target is met by whole documents. As many copies of all its documents as the
 target covers are certain. For the rest, documents are ranked by random odds over
-inclusion odds, and the first of them are taken up to the words still missing; one document of
-fitting length closes the gap that remains.
+inclusion odds, and the first of them are taken up to the words still missing. Where one is
+too long for what is missing, it is left out and the ranking is followed further; one
+document of fitting length closes the small gap that remains.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from ledgerflow.llm.tables import read_corpus_table, saved
 #: Documents of a source that one window orders, on average; it sets the number of windows, not their content.
 ROWS_PER_WINDOW = 10_000
 
+#: The ranking is followed until less than this share of a source's target is missing, or nothing fits.
+SMALL_GAP = 0.001
+
 _WORD = np.ones(256, bool)
 _WORD[[0x20, *range(0x09, 0x0E)]] = False
 
@@ -66,9 +70,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     everything = by_level.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left = F.sum("source_size").over(everything) * F.lit(float(share)) - F.coalesce(F.sum("cap").over(earlier), F.lit(0.0))
     level = left / F.sum("weight").over(by_level.rowsBetween(0, Window.unboundedFollowing))
-    # A source reaches its cap if the level at its turn is above it; the first that does not sets the level for all after it.
+    # A source reaches its cap if the level at its turn is above it; the first that does not sets the level for all after it, whose own are lower.
     leveled = sources.withColumn("level", level).withColumn("full", F.col("level") * F.col("weight") >= F.col("cap"))
-    final = F.min(F.when(~F.col("full"), F.struct(F.col("cap") / F.col("weight"), F.col("level").alias("level")))).over(everything)["level"]
+    final = F.max(F.when(~F.col("full"), F.col("level"))).over(everything)
     target = F.when(F.col("full"), F.col("cap")).otherwise(final * F.col("weight"))
     return leveled.select("source", "source_size", "source_rows", target.alias("target"))
 
@@ -95,32 +99,49 @@ def mix_sources(
     rank = F.when(odds > 0, draw / (1 - draw) / odds).otherwise(draw / (1 - draw))
     rows = rows.select("*", certain.alias("certain"), rank.alias("rank"))
 
-    # Running words in order of rank, without bringing a source together: windows over slices of
-    # the rank, each with about as many rows at any size, and the slices' totals before them.
+    missing = F.when(F.col("certain") < most_copies, F.col("target") - F.col("certain") * F.col("source_size")).otherwise(0.0)
     spread = F.ceil(F.col("source_rows") / ROWS_PER_WINDOW)
-    slices = rows.withColumn("slice", F.floor(draw * spread))
-    order = Window.partitionBy("source", "slice").orderBy("rank", "doc_id", "text_key")
-    totals = slices.groupBy("source", "slice").agg(F.sum("size").alias("slice_words"))
-    before = F.sum("slice_words").over(Window.partitionBy("source").orderBy("slice")) - F.col("slice_words")
-    totals = totals.select(F.col("source").alias("of"), F.col("slice").alias("at"), before.alias("before"))
-    within = slices.withColumn("within", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-    ranked = within.join(totals, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
-    missing = F.col("target") - F.col("certain") * F.col("source_size")
-    drawn = F.when(F.col("certain") < most_copies, F.col("before") + F.col("within") + F.col("size") <= missing).otherwise(False)
-    ranked = saved(ranked.select(*slices.columns, missing.alias("missing"), drawn.alias("drawn")), "ranked-documents")
+    left = rows.select("*", F.floor(draw * spread).alias("slice"), missing.alias("gap"))
+    columns = ["doc_id", "source", "text_key", "size", "source_size", "target"]
+    settled = []
+    while True:
+        ranked = saved(_draw_in_order(left), "ranked-documents")
+        gaps = ranked.groupBy(F.col("source").alias("of")).agg(
+            (F.max("gap") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("new_gap"),
+            F.min(F.when(~F.col("drawn"), F.col("size"))).alias("shortest"),
+            F.max("target").alias("of_target"),
+        )
+        gaps = saved(gaps, "source-gaps")
+        rest = ranked.join(gaps, F.col("source").eqNullSafe(F.col("of")))
+        # Beyond twice the gap, a document can neither fit nor close it.
+        useful = ~F.col("drawn") & (F.col("size") < 2 * F.col("new_gap"))
+        settled.append(rest.where(~useful).select(*columns, (F.col("certain") + F.col("drawn").cast("long")).alias("copies")))
+        left = rest.where(useful).select(*(c for c in left.columns if c != "gap"), F.col("new_gap").alias("gap"))
+        if gaps.where((F.col("new_gap") > SMALL_GAP * F.col("of_target")) & (F.col("shortest") <= F.col("new_gap"))).isEmpty():
+            break
 
     # The words still missing go to the document left over that comes closest to them.
-    gaps = ranked.groupBy("source").agg((F.max("missing") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("gap"))
-    gaps = gaps.select(F.col("source").alias("of"), "gap")
-    open_rows = ranked.join(gaps, F.col("source").eqNullSafe(F.col("of"))).where(~F.col("drawn") & (F.col("certain") < most_copies))
-    distance = F.abs(F.col("size") - F.col("gap"))
-    last = open_rows.where(distance < F.col("gap")).groupBy("of").agg(F.min(F.struct(distance, "rank", "doc_id", "text_key")).alias("last"))
-    ranked = ranked.join(last, F.col("source").eqNullSafe(F.col("of")), "left")
-    closing = F.coalesce(
-        (F.col("rank") == F.col("last.rank")) & F.col("doc_id").eqNullSafe(F.col("last.doc_id")) & (F.col("text_key") == F.col("last.text_key")), F.lit(False)
-    )
-    copies = F.col("certain") + (F.col("drawn") | closing).cast("long")
-    return ranked.select("doc_id", "source", "text_key", "size", "source_size", "target", copies.alias("copies"))
+    place = F.struct(F.abs(F.col("size") - F.col("gap")).alias("distance"), "rank", "doc_id", "text_key")
+    last = left.where(F.col("size") > 0).groupBy(F.col("source").alias("of")).agg(F.min(place).alias("last"))
+    closing = F.coalesce(place.eqNullSafe(F.col("last")), F.lit(False))
+    result = left.join(last, F.col("source").eqNullSafe(F.col("of")), "left").select(*columns, (F.col("certain") + closing.cast("long")).alias("copies"))
+    for part in settled:
+        result = result.unionByName(part)
+    return result
+
+
+def _draw_in_order(rows: DataFrame) -> DataFrame:
+    """``rows`` with the column drawn: within each source's gap, by rank, those that fit it up to the first that no longer does."""
+    # Running words without bringing a source together: windows over slices of the rank, each
+    # with about as many rows at any size, and the slices' totals before them.
+    fitting = F.when(F.col("size") <= F.col("gap"), F.col("size")).otherwise(0)
+    order = Window.partitionBy("source", "slice").orderBy("rank", "doc_id", "text_key").rowsBetween(Window.unboundedPreceding, 0)
+    totals = rows.groupBy(F.col("source").alias("of"), F.col("slice").alias("at")).agg(F.sum(fitting).alias("words"))
+    totals = totals.withColumn("before", F.sum("words").over(Window.partitionBy("of").orderBy("at")) - F.col("words"))
+    within = rows.withColumn("within", F.sum(fitting).over(order))
+    ranked = within.join(totals, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
+    drawn = (F.col("gap") > 0) & (F.col("size") <= F.col("gap")) & (F.col("before") + F.col("within") <= F.col("gap"))
+    return ranked.select(*rows.columns, drawn.alias("drawn"))
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:

@@ -6,13 +6,15 @@ its nearest neighbours that no other kept neighbour stands in for. The adjacency
 a vector has in different shards are united. A search starts at a shard's medoid, goes
 greedily towards the vector, then widens over all neighbours within range. Every link is
 verified on the exact cosine; a part of the searches is audited against all vectors of the
-shard, and a shard that falls short is compared in full.
+shard, and a shard that falls short is compared in full. At last, the links of some vectors
+are audited against all vectors of their label; if links are missing, because their ends
+share no cluster, all is searched again with more clusters for each vector.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -36,8 +38,9 @@ class GraphSettings:
     degree: int = 24  # neighbours a vector keeps
     pool: int = 64  # nearest neighbours it chooses from, and the width of a search
     alpha: float = 1.2  # how much closer a kept neighbour must be to stand in for another
-    least_recall: float = 0.98  # of the audited links of a shard
+    least_recall: float = 0.98  # of the audited links of a shard, and of a label
     audit_every: int = 20  # a search in so many is audited
+    audit_vectors: int = 1000  # so many are compared with all vectors of their label
 
 
 def prune(allowed: np.ndarray, distance: np.ndarray, pool: int, degree: int, alpha: float) -> np.ndarray:
@@ -129,6 +132,14 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
+#: Fills up the list of a vector with fewer shards than it may have.
+_NO_SHARD = -1
+
+
+def _homes(shards: pd.Series, width: int) -> np.ndarray:
+    return np.stack([np.append(row, np.full(width - len(row), _NO_SHARD)) for row in shards]).astype(np.int64)
+
+
 def _merged(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Join the groups of each pair; ``root`` holds every member's smallest fellow."""
     root = root.copy()
@@ -181,6 +192,7 @@ def _shard_links(settings: GraphSettings, least: float):
         start = np.unique(np.append(spread, (vectors @ centre).argmax()))  # the medoid, and a few more to begin at
         ids = np.unique(np.append(nodes, asked["node"]))
         index_at, asked_at = np.searchsorted(ids, nodes), np.searchsorted(ids, asked["node"])
+        homes_q, homes_v = _homes(asked["shards"], settings.overlap), _homes(index["shards"], settings.overlap)
         copies, links, root = index["copies"].to_numpy(np.float64), np.zeros(len(ids)), np.arange(len(ids))
         for first in range(0, len(queries), 256):
             some = queries[first : first + 256]
@@ -190,7 +202,13 @@ def _shard_links(settings: GraphSettings, least: float):
                 q, v = np.nonzero(some @ vectors.T >= least - 1e-9)
             exact = np.concatenate([np.einsum("nd,nd->n", some[q[i : i + 100_000]], vectors[v[i : i + 100_000]]) for i in range(0, max(1, len(q)), 100_000)]) >= least
             q, v = q[exact] + first, v[exact]
-            keep = asked_at[q] != index_at[v]
+            # The same pair may meet in several shards; the smallest number that they share counts it.
+            shared = np.full(len(q), np.iinfo(np.int64).max)
+            for i in range(settings.overlap):
+                for j in range(settings.overlap):
+                    both = (homes_q[q, i] == homes_v[v, j]) & (homes_q[q, i] != _NO_SHARD)
+                    shared[both] = np.minimum(shared[both], homes_q[q[both], i])
+            keep = (asked_at[q] != index_at[v]) & (shared == shard["shard"].iloc[0])
             links += np.bincount(asked_at[q[keep]], copies[v[keep]], len(ids))
             root = _merged(root, asked_at[q[keep]], index_at[v[keep]])
         linked = np.flatnonzero((links > 0) | (root != np.arange(len(ids))))
@@ -219,26 +237,18 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, settings: GraphSetting
         F.first("label").alias("label"), F.first("unit").alias("unit"), F.count("*").alias("copies"), F.min("vec_id").alias("least_id")
     )
     nodes = saved(nodes.withColumn("space", F.xxhash64("label", F.size("unit"))), "distinct-vectors")
-    homes = saved(_assign_shards(nodes, settings), "vector-shards")
-    if homes.isEmpty():
+    if nodes.isEmpty():
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
-    members = homes.select("*", F.explode("shards").alias("shard"))
-    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / (2 * settings.shard_rows)).alias("pieces"))
-    members = members.join(sizes, "shard").withColumn("piece", F.pmod(F.xxhash64("node", F.lit(1)), F.col("pieces")))
-    graphs = members.select("shard", "piece", "node", "unit").groupBy("shard", "piece").applyInPandas(_shard_graph(settings), "node long, near array<long>")
-    united = saved(graphs.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "adjacency")
-
-    # Each vector is looked for in the cluster of its nearest pivot, where its near duplicates are too, for
-    # clusters overlap. A piece of a shard meets every block of such vectors; both have a bounded number of rows.
-    blocks = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
-    indexed = members.join(united, "node", "left").select("*", F.lit(False).alias("query"), blocks.alias("block"))
-    asked = members.where(F.col("shard") == F.col("shards")[0]).withColumn("block", F.col("piece")).withColumn("piece", blocks)
-    asked = asked.select("*", F.lit(None).cast("array<long>").alias("near"), F.lit(True).alias("query"))
-    columns = ["shard", "piece", "block", "query", "node", "unit", "copies", "near"]
-    meetings = indexed.select(columns).unionByName(asked.select(columns))
-    found = meetings.groupBy("shard", "piece", "block").applyInPandas(_shard_links(settings, least), "node long, links long, hub long")
-    found = saved(found, "vector-links")
+    found = _find_links(nodes, settings, least)
+    recall = _audited_recall(nodes, found, settings, least)
+    while recall < settings.least_recall:
+        settings = replace(settings, overlap=2 * settings.overlap)
+        more = _find_links(nodes, settings, least)
+        before, recall = recall, _audited_recall(nodes, more, settings, least)
+        if recall <= before:  # more clusters do not help
+            break
+        found = more
 
     components = connected_components(found.select(F.col("node").alias("a"), F.col("hub").alias("b")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -251,6 +261,45 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, settings: GraphSetting
     return result.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
+def _find_links(nodes: DataFrame, settings: GraphSettings, least: float) -> DataFrame:
+    """``node, links, hub``: links counted in each piece of a shard, and a spanning forest of them."""
+    homes = saved(_assign_shards(nodes, settings), "vector-shards")
+    members = homes.select("*", F.explode("shards").alias("shard"))
+    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / (2 * settings.shard_rows)).alias("pieces"))
+    members = members.join(sizes, "shard").withColumn("piece", F.pmod(F.xxhash64("node", F.lit(1)), F.col("pieces")))
+    graphs = members.select("shard", "piece", "node", "unit").groupBy("shard", "piece").applyInPandas(_shard_graph(settings), "node long, near array<long>")
+    united = saved(graphs.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "adjacency")
+
+    # A piece of a shard meets every block of the shard's vectors; both have a bounded number of rows.
+    indexed = members.join(united, "node", "left").select("*", F.lit(False).alias("query"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("block"))
+    asked = members.select("*", F.col("piece").alias("block"), F.lit(None).cast("array<long>").alias("near"), F.lit(True).alias("query")).withColumn(
+        "piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    )
+    columns = ["shard", "piece", "block", "query", "node", "unit", "copies", "shards", "near"]
+    meetings = indexed.select(columns).unionByName(asked.select(columns))
+    found = meetings.groupBy("shard", "piece", "block").applyInPandas(_shard_links(settings, least), "node long, links long, hub long")
+    return saved(found, "vector-links")
+
+
+def _audited_recall(nodes: DataFrame, found: DataFrame, settings: GraphSettings, least: float) -> float:
+    """The share of the links that some vectors have with all vectors of their label which was found."""
+    drawn = nodes.select("node", "space", "unit", "copies").orderBy(F.xxhash64("node", F.lit(3))).limit(settings.audit_vectors).toPandas()
+    by_space = {space: (group["node"].to_numpy(), _matrix(group["unit"])) for space, group in drawn.groupby("space")}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for space, group in batch.to_pandas().groupby("space"):
+                if space in by_space:
+                    audited, vectors = by_space[space]
+                    linked = (vectors @ _matrix(group["unit"]).T >= least) & (audited[:, None] != group["node"].to_numpy())
+                    yield pa.RecordBatch.from_pydict({"node": audited, "there": (linked @ group["copies"].to_numpy()).astype(np.int64)})
+
+    there = nodes.select("node", "space", "unit", "copies").mapInArrow(count, "node long, there long").groupBy("node").agg(F.sum("there").alias("there"))
+    both = there.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    links, total = both.agg(F.sum(F.least("there", F.coalesce("links", F.lit(0)))), F.sum("there")).first()
+    return links / total if total else 1.0
+
+
 def _apart(pivots: np.ndarray, most: float) -> np.ndarray:
     """The pivots without those that are too similar to an earlier one."""
     alike = pivots @ pivots.T >= most
@@ -273,7 +322,7 @@ def _assign_shards(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             frame = batch.to_pandas()
-            shards = np.full((len(frame), settings.overlap), -1, np.int64)
+            shards = np.full((len(frame), settings.overlap), _NO_SHARD)
             for space, group in frame.groupby("space"):
                 at = frame.index.get_indexer(group.index)
                 if space not in by_space:  # a space without pivots is one cluster
@@ -282,7 +331,7 @@ def _assign_shards(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
                 similarity = _matrix(group["unit"]) @ by_space[space].T
                 nearest = np.argsort(-similarity, axis=1, kind="stable")[:, : settings.overlap]
                 shards[at, : nearest.shape[1]] = np.abs(space // 4 + nearest * 1_000_003)
-            columns = [*batch.columns, pa.array([row[row != -1] for row in shards], pa.list_(pa.int64()))]
+            columns = [*batch.columns, pa.array([row[row != _NO_SHARD] for row in shards], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "shards"])
 
     return nodes.mapInArrow(assign, T.StructType([*nodes.schema.fields, T.StructField("shards", T.ArrayType(T.LongType()))]))

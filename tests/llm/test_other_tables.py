@@ -82,6 +82,20 @@ def test_vector_links_match_brute_force(spark):
     assert vectors.link_vectors(frame.limit(0)).isEmpty()
 
 
+def test_links_across_many_clusters_are_found_from_both_ends(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(1500, 16))
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    points = np.concatenate([base, base + rng.normal(size=base.shape) * 0.04])
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    frame = spark.createDataFrame([(i, 1, point.tolist()) for i, point in enumerate(points)], "vec_id long, label int, embedding array<double>")
+    expected = (points @ points.T >= 0.98).sum(axis=1) - 1
+    found = {row.vec_id: row.n_links for row in vectors.link_vectors(frame, settings=vectors.GraphSettings(shard_rows=20, overlap=2)).collect()}
+    missed = sum(int(n) - found[i] for i, n in enumerate(expected))
+    assert expected.sum() > 1000 and 0 <= missed <= 0.02 * expected.sum()
+    assert all(found[i] == found[i + 1500] for i in range(1500) if expected[i] == expected[i + 1500] == 1)
+
+
 def test_tool_calls_are_linked(spark):
     # An invented conversation.
     call = lambda i, arguments, name="find": {"id": i, "name": name, "arguments": arguments}

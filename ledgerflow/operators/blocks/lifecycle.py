@@ -25,6 +25,7 @@ from ledgerflow.config import DEFAULT_BLOCKS, BlockConfig
 from ledgerflow.functions.dates import parse_dmy
 from ledgerflow.functions.text import account_currency, null_if_blank
 from ledgerflow.operators.blocks.status import reserved_totals
+from ledgerflow.session import ensure_checkpoint_dir
 from ledgerflow.sources.tables import blanks_to_null
 
 CREATE = "CREATE"
@@ -436,8 +437,7 @@ def register_budget_codes(orders: DataFrame, dictionary: DataFrame | None = None
     """Dictionary id of every budget code the orders carry; unseen codes are appended once.
 
     Known codes keep their id; new ones get ids after the dictionary's maximum, in code
-    order. Budget codes form a bounded classification, so one window over the distinct
-    new codes is small work however many orders there are.
+    order.
     """
     codes = orders.select("kbk").where(F.col("kbk").isNotNull() & (F.col("kbk") != "")).distinct()
     spark = orders.sparkSession
@@ -449,9 +449,23 @@ def register_budget_codes(orders: DataFrame, dictionary: DataFrame | None = None
         known = entries.groupBy(F.col("name").alias("kbk")).agg(F.min("id").alias("code_id"))
         top = entries.agg(F.max("id")).first()[0] or 0
     old = codes.join(known, "kbk", "inner")
-    place = F.row_number().over(Window.orderBy("kbk"))
-    new = codes.join(known, "kbk", "left_anti").select("kbk", (F.lit(int(top)) + place).cast("long").alias("code_id"))
-    return old.select("kbk", "code_id").unionByName(new)
+    new = in_order(codes.join(known, "kbk", "left_anti"), "kbk")
+    return old.select("kbk", "code_id").unionByName(new.select("kbk", (F.lit(int(top)) + F.col("place")).alias("code_id")))
+
+
+def in_order(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with their ``place`` from 1 on by a unique column.
+
+    Tasks count their own range of values; only the ranges' sizes meet in one task. The
+    ranges are checkpointed, so a place never changes once it is read.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    ranged = rows.repartitionByRange(column).sortWithinPartitions(column).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    ranged = ranged.withColumn("_range", F.shiftright("_row", 33))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_n")).select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return ranged.join(sizes, "_range").select(*rows.columns, place.alias("place"))
 
 
 

@@ -32,9 +32,9 @@ def redirect_margin_orders(orders: DataFrame, order_ops: DataFrame | OrderNumber
     return owners.select("id", "conversion_id", F.coalesce(F.col("conversion_status") == "3", F.lit(False)).alias("skip"))
 
 
-def margin_owners(orders: DataFrame, order_ops: DataFrame | OrderNumbers, fx_links: DataFrame) -> DataFrame:
-    """The conversion order of each margin order, and that order's status."""
-    own = _owners(orders, order_ops, "id", "m_uno")
+def margin_owners(orders: DataFrame, order_ops: DataFrame | OrderNumbers, fx_links: DataFrame, margins: DataFrame | None = None) -> DataFrame:
+    """The conversion order of each margin order (of all orders, or of ``margins``), and that order's status."""
+    own = _owners(orders if margins is None else margins, order_ops, "id", "m_uno")
     margins = own.join(fx_links, F.col("m_uno") == F.col("marg_uno")).select("id", "dt_uno")
     conv_owner = _owners(orders, order_ops, "conv_id", "c_uno")
     j = margins.join(conv_owner, F.col("dt_uno") == F.col("c_uno"), "left").groupBy("id").agg(
@@ -45,19 +45,25 @@ def margin_owners(orders: DataFrame, order_ops: DataFrame | OrderNumbers, fx_lin
     return j.select("id", "conversion_id", F.col("s_status").alias("conversion_status"))
 
 
-def awaiting_conversion(requested: DataFrame, orders: DataFrame, order_ops: DataFrame, fx_links: DataFrame) -> DataFrame:
-    """Ids of requested margin orders whose conversion has operation numbers but has not arrived yet."""
-    own = order_ops.join(requested.select(F.col("id").alias("order_id")), "order_id", "left_semi")
-    linked = own.join(fx_links, F.col("uno") == F.col("marg_uno")).select(F.col("order_id").alias("id"), "dt_uno")
-    conversions = order_ops.select(F.col("order_id").alias("conversion_id"), F.col("uno").alias("dt_uno"))
-    missing = linked.join(conversions, "dt_uno").join(orders.select(F.col("id").alias("conversion_id")), "conversion_id", "left_anti")
-    return missing.select("id").distinct()
+def awaiting_other_leg(requested: DataFrame, orders: DataFrame, order_ops: DataFrame, fx_links: DataFrame) -> DataFrame:
+    """Ids of requested conversions and margin orders whose other leg has operation numbers but has not arrived yet."""
+    own = order_ops.join(requested.select(F.col("id").alias("order_id")), "order_id", "left_semi").select(F.col("order_id").alias("id"), "uno")
+    either_way = fx_links.select(F.col("marg_uno").alias("uno"), F.col("dt_uno").alias("other")).union(fx_links.select("dt_uno", "marg_uno"))
+    other = order_ops.select(F.col("order_id").alias("other_id"), F.col("uno").alias("other"))
+    legs = own.join(either_way, "uno").join(other, "other")
+    return legs.join(orders.select(F.col("id").alias("other_id")), "other_id", "left_anti").select("id").distinct()
 
 
-def attach_margin_orders(orders: DataFrame, order_ops: DataFrame | OrderNumbers, fx_links: DataFrame) -> DataFrame:
-    """Per conversion order: its lowest linked margin order and the number of linked margin numbers."""
-    conv = orders.where(doc_kind_column() == CONVERSION).select("id")
-    own = _owners(orders, order_ops, "c_id", "c_uno")
+def attach_margin_orders(
+    orders: DataFrame, order_ops: DataFrame | OrderNumbers, fx_links: DataFrame, conversions: DataFrame | None = None
+) -> DataFrame:
+    """Per conversion order: its lowest linked margin order and the number of linked margin numbers.
+
+    ``conversions`` limits the result to the conversions among these orders; their margin
+    orders are still found among all ``orders``.
+    """
+    conv = (orders if conversions is None else conversions).where(doc_kind_column() == CONVERSION).select("id")
+    own = _owners(conv, order_ops, "c_id", "c_uno")
     links = own.join(fx_links, F.col("c_uno") == F.col("dt_uno")).select("c_id", "marg_uno")
     margin_owner = _owners(orders, order_ops, "m_id", "m_uno")
     per = links.join(margin_owner, F.col("marg_uno") == F.col("m_uno"), "left").groupBy("c_id").agg(

@@ -5,9 +5,9 @@ The record-at-a-time export runs as one plan over all requested orders:
 1. gates on the requested order: hold (once-a-day recipients on an open day), the
    suppressed batch, and the margin-order redirect (a margin order is exported as
    its conversion order, once per pair);
-2. enrichment of the order that is actually rendered: one grouped lookup per
-   dimension, each joined back on the order id (the joins share the id
-   partitioning, so the order rows are shuffled once);
+2. enrichment of the order that is actually rendered: one lookup per dimension. Their
+   rows are stacked with the orders' and grouped by order once, so a task sorts one
+   set of rows however many lookups there are;
 3. the five layouts, rendered to text, then the registry, status changes, rejects
    and the CP866 files.
 
@@ -19,8 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +46,8 @@ class ExportInputs:
     tax_details: DataFrame
     block_docs: DataFrame | None = None
     lookups: dict[str, DataFrame] = field(default_factory=dict)
-    # Orders arrive over time: a margin order waits for its conversion.
-    wait_for_conversions: bool = False
+    # Orders arrive over time: a conversion and its margin order wait for each other.
+    wait_for_pairs: bool = False
 
     def get(self, name: str) -> DataFrame | None:
         return self.lookups.get(name)
@@ -60,12 +60,6 @@ class ExportRun:
     registry: DataFrame
     statuses: DataFrame
     rejects: DataFrame
-    cached: list[DataFrame] = field(default_factory=list)
-
-    def release(self) -> None:
-        """Drop the run's cached tables once its results are written."""
-        for df in self.cached:
-            df.unpersist()
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -113,15 +107,17 @@ def purpose_inputs(inp: ExportInputs, orders: DataFrame) -> DataFrame | None:
 def gate_requests(inp: ExportInputs, requested: DataFrame, cfg: ExportConfig) -> DataFrame:
     """Requested orders with their gate outcome and the id of the order to render.
 
-    A conversion and its margin order share one document. Once it is written, or is being
-    written for the other leg, a leg is PAIRED, even if its own operating day is open.
+    A conversion and its margin order share one document. While it is being written for the
+    other leg, a leg is PAIRED, even if its own operating day is open. A margin order that an
+    earlier document covers has the paired status and is not requested; one that comes after
+    its conversion was exported alone, or rejected, gets the pair's complete document.
     Columns: req_id, eff_id, redirected, gate (HELD, SKIPPED, PAIRED or NULL to render).
     """
     held = prepare.hold_open_day(requested, inp.get("daily_accounts"), inp.get("calendar"), cfg)
-    if inp.wait_for_conversions:
-        waiting = fx.awaiting_conversion(requested, inp.orders, inp.order_ops, inp.fx_links).withColumn("waits", F.lit(True))
+    if inp.wait_for_pairs:
+        waiting = fx.awaiting_other_leg(requested, inp.orders, inp.order_ops, inp.fx_links).withColumn("waits", F.lit(True))
         held = held.join(waiting, "id", "left").select("id", (F.col("held") | F.col("waits").isNotNull()).alias("held"))
-    redirect = fx.margin_owners(inp.orders, inp.order_ops, inp.fx_links).withColumnRenamed("id", "r_id")
+    redirect = fx.margin_owners(inp.orders, inp.order_ops, inp.fx_links, requested).withColumnRenamed("id", "r_id")
     r = (
         requested.select("id", "grp")
         .join(held, "id")
@@ -136,8 +132,7 @@ def gate_requests(inp: ExportInputs, requested: DataFrame, cfg: ExportConfig) ->
         )
     )
     first_gate = (
-        F.when(F.col("conversion_status") == cfg.exported_status, F.lit(PAIRED))
-        .when(F.col("held"), F.lit(HELD))
+        F.when(F.col("held"), F.lit(HELD))
         .when(F.col("suppressed") | (F.col("conversion_status") == cfg.paired_status), F.lit(SKIPPED))
     )
     r = r.withColumn("gate", first_gate)
@@ -163,13 +158,23 @@ def rendered_orders(inp: ExportInputs, gates: DataFrame, cfg: ExportConfig) -> D
     return enriched.unionByName(e.where(F.col("redirected")))
 
 
-def enrich(
-    inp: ExportInputs, e: DataFrame, cfg: ExportConfig, now: dt.datetime, links: DataFrame, cached: list[DataFrame]
-) -> DataFrame:
-    """Every lookup the layouts need, joined to the rendered orders by id.
+def attach_once(rows: DataFrame, lookups: list[DataFrame], key: str = "id") -> DataFrame:
+    """``rows`` with the columns of every lookup, as left joins on ``key`` would give them.
+
+    The key is unique in ``rows`` and in each lookup. All rows are stacked, each table's as
+    one column, and grouped by key once: one shuffle and one sort in place of two per join.
+    """
+    tables = [rows, *lookups]
+    stacked = [t.select(key, F.struct(*[c for c in t.columns if c != key]).alias(f"_{i}")) for i, t in enumerate(tables)]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stacked).repartition(key)
+    grouped = together.groupBy(key).agg(*[F.first(f"_{i}", ignorenulls=True).alias(f"_{i}") for i in range(len(tables))])
+    return grouped.where("_0 is not null").select(key, *[F.col(f"_{i}.{c}").alias(c) for i, t in enumerate(tables) for c in t.columns if c != key])
 
-    ``links`` is ``attach_margin_orders`` over all orders. Tables cached on the way are
-    added to ``cached``, for the caller to release.
+
+def enrich(inp: ExportInputs, e: DataFrame, cfg: ExportConfig, now: dt.datetime, links: DataFrame) -> DataFrame:
+    """Every lookup the layouts need, attached to the rendered orders by id.
+
+    ``links`` is ``attach_margin_orders`` of the rendered orders.
     """
     o = inp.orders
     spark = o.sparkSession
@@ -183,9 +188,8 @@ def enrich(
     # The rendered orders' operation rows and tax summary feed several lookups: compute
     # them once.
     ids = base.select("id")
-    ops = prepare.OrderNumbers(prepare.order_numbers(ids, inp.order_ops).persist(StorageLevel.MEMORY_AND_DISK))
-    summary = interbank.tax_summary(ids, ops, inp.tax_details).persist(StorageLevel.MEMORY_AND_DISK)
-    cached += [ops.rows, summary]
+    ops = prepare.OrderNumbers(prepare.order_numbers(ids, inp.order_ops).checkpoint())
+    summary = interbank.tax_summary(ids, ops, inp.tax_details).checkpoint()
     nums = prepare.resolve_doc_numbers(base, ops).select(
         "id", "doc_num", "display_num", F.col("outcome").alias("num_outcome")
     )
@@ -201,7 +205,7 @@ def enrich(
     else:
         transfers = ids.select("id", F.lit("1").alias("operation_code"))
     # Margin orders are found among all orders, not only the rendered ones.
-    attached = links.where(F.col("margin_id").isNotNull()).join(ids, "id", "left_semi")
+    attached = links.where(F.col("margin_id").isNotNull())
     results = fx.fx_result_accounts(
         base, inp.get("fx_settings"), inp.get("accounts"), prepare.branch_key_column(cfg), cfg
     )
@@ -224,20 +228,7 @@ def enrich(
     )
     paired = attached.select("id", "margin_id").join(m, "margin_id", "left").join(comp, "margin_id", "left")
 
-    j = (
-        e.join(nums, "id", "left")
-        .join(tax, "id", "left")
-        .join(bills, "id", "left")
-        .join(posts, "id", "left")
-        .join(details, "id", "left")
-        .join(ident, "id", "left")
-        .join(names, "id", "left")
-        .join(newrec, "id", "left")
-        .join(transfers, "id", "left")
-        .join(paired, "id", "left")
-        .join(results, "id", "left")
-        .join(cash_syms, "id", "left")
-    )
+    j = attach_once(e, [nums, tax, bills, posts, details, ident, names, newrec, transfers, paired, results, cash_syms])
     # Row-level fields of every layout.
     debit, credit = internal.debit_credit_columns(cfg)
     party = internal.internal_party_columns(F.col("payer_name_norm"), cfg)
@@ -328,15 +319,15 @@ def export_payment_orders(
     """Export the requested orders (default: every order not yet exported)."""
     req = requested if requested is not None else requested_orders(inp.orders)
     ensure_checkpoint_dir(inp.orders.sparkSession)
-    gates = gate_requests(inp, req, cfg).persist(StorageLevel.MEMORY_AND_DISK)
-    # The rendered orders feed a dozen lookups and the enriched rows feed five layouts:
-    # checkpointing both to the shared checkpoint folder keeps every plan small and lets
-    # a job that lost executors resume from them instead of from the inputs.
+    # The rendered orders feed a dozen lookups and the enriched rows feed five layouts.
+    # Checkpointing what is read more than once to the shared checkpoint folder keeps every
+    # plan small, holds no memory between the steps and lets a job that lost executors
+    # resume from there instead of from the inputs.
+    gates = gate_requests(inp, req, cfg).checkpoint()
     e = rendered_orders(inp, gates, cfg).checkpoint()
     # Conversion to margin links are needed by the enrichment and by the status changes.
-    links = fx.attach_margin_orders(inp.orders, inp.order_ops, inp.fx_links).persist(StorageLevel.MEMORY_AND_DISK)
-    cached = [gates, links]
-    j = enrich(inp, e, cfg, now, links, cached).checkpoint()
+    links = fx.attach_margin_orders(inp.orders, inp.order_ops, inp.fx_links, e).checkpoint()
+    j = enrich(inp, e, cfg, now, links).checkpoint()
     c = {
         "doc_num": F.col("doc_num"),
         "posting_date": F.col("posting_date"),
@@ -362,7 +353,7 @@ def export_payment_orders(
         reject_reason(cfg).alias("reason"),
         flds.alias("fields"),
     ).withColumn("text", layouts.render_text(layouts.render_lines(F.col("doc_kind"), F.col("fields"), cfg)))
-    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
+    docs = docs.checkpoint()
 
     outcome = (
         F.when(F.col("gate").isNotNull(), F.col("gate"))
@@ -379,14 +370,14 @@ def export_payment_orders(
         F.when(F.col("gate").isNull() & F.col("reason").isNull(), F.col("file_name")).alias("file_name"),
         "reason",
     )
-    outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes = outcomes.checkpoint()
     written = docs.where(F.col("reason").isNull())
     registry = written.select(
         "order_id", "file_name", F.substring(F.col("text"), 1, cfg.registry_max_chars).alias("file_text")
     )
     statuses = export_statuses(inp, outcomes, now, cfg, links)
     rejects = outcomes.where(F.col("outcome") == REJECTED).select("order_id", "doc_id", "doc_kind", "reason")
-    return ExportRun(outcomes=outcomes, documents=written.where(F.col("doc_kind").isNotNull()), registry=registry, statuses=statuses, rejects=rejects, cached=[*cached, docs, outcomes])
+    return ExportRun(outcomes=outcomes, documents=written.where(F.col("doc_kind").isNotNull()), registry=registry, statuses=statuses, rejects=rejects)
 
 
 def export_statuses(

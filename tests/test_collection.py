@@ -235,9 +235,16 @@ def test_budget_codes_get_one_id_each(spark):
     got = {r.kbk: r.code_id for r in L.register_budget_codes(orders).collect()}
     assert set(got) == {"A", "B", "a", "A "}
     assert len(set(got.values())) == 4 and min(got.values()) > 0
-    dictionary = table(spark, "dictionary", [{"id": 40, "ntype": "96", "name": "B"}])
+    dictionary = spark.createDataFrame([(40, "96", "B"), (90, "7", "A")], "id long, ntype string, name string")
     again = {r.kbk: r.code_id for r in L.register_budget_codes(orders, dictionary).collect()}
-    assert again["B"] == 40 and min(v for k, v in again.items() if k != "B") > 40
+    assert again == {"B": 40, "A": 41, "A ": 42, "a": 43}
+
+
+def test_places_do_not_depend_on_ranges(spark):
+    names = sorted(f"{i * 7919 % 1000:03}" for i in range(1000))
+    placed = L.in_order(spark.createDataFrame([(n,) for n in reversed(names)], "name string").repartition(7), "name")
+    assert [r.name for r in sorted(placed.collect(), key=lambda r: r.place)] == names
+    assert placed.agg({"place": "min"}).first()[0] == 1 and L.in_order(placed.limit(0).select("name"), "name").isEmpty()
 
 
 def test_resolve_audit_matches_brute_force(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from helpers import money, table
 from pyspark.sql import functions as F
 
@@ -259,20 +260,30 @@ def test_a_held_margin_order_is_exported_with_its_conversion(spark):
     assert {r.id: r.status for r in run.statuses.collect()}[2] == "3"
 
 
-def test_a_margin_order_after_its_exported_conversion_needs_no_document(spark):
+def test_a_margin_order_after_its_conversion_gets_the_complete_document(spark):
+    """The conversion was exported alone, or rejected: either leaves status 2 and no margin amount."""
     orders, ops, links = _pair(spark, statuses=("2", "0"))
     run = pipeline.export_payment_orders(pipeline.ExportInputs(orders, ops, links, table(spark, "tax_details", [])), NOW)
-    assert run.documents.count() == 0
-    assert [(r.id, r.status) for r in run.statuses.collect()] == [(2, "3")]
+    assert [(d.order_id, d.doc_id, "СУММА1    :9010" in d.text) for d in run.documents.collect()] == [(2, 1, True)]
+    assert {r.id: r.status for r in run.statuses.collect()} == {1: "3", 2: "2"}
 
 
-def test_a_margin_order_waits_for_a_conversion_that_has_not_arrived(spark):
+@pytest.mark.parametrize("first", [1, 2])
+def test_the_legs_of_a_pair_wait_for_each_other(spark, first):
     orders, ops, links = _pair(spark)
-    alone = orders.where("id = 2")
-    inp = pipeline.ExportInputs(alone, ops, links, table(spark, "tax_details", []), wait_for_conversions=True)
+    inp = pipeline.ExportInputs(orders.where(F.col("id") == first), ops, links, table(spark, "tax_details", []), wait_for_pairs=True)
     assert [r.outcome for r in pipeline.export_payment_orders(inp, NOW).outcomes.collect()] == ["HELD"]
 
 
+def test_lookups_attach_like_left_joins(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "id long, x string")
+    first = spark.createDataFrame([(1, 5, None), (4, 6, "lost")], "id long, y int, z string")
+    second = spark.createDataFrame([(2, [1, 2]), (3, None)], "id long, w array<int>")
+    attached = pipeline.attach_once(rows, [first, second])
+    assert attached.columns == ["id", "x", "y", "z", "w"]
+    assert sorted(map(tuple, attached.collect())) == [(1, "a", 5, None, None), (2, None, None, None, [1, 2]), (3, "c", None, None, None)]
+
+
 def test_one_file_per_branch_and_batch(spark, workdir):
     docs = spark.createDataFrame(
         [(10, "382", "7", "b€"), (2, "382", "7", "a\nа"), (3, "382", "nogrp", "c"), (4, "OTHER", "7", "d")],

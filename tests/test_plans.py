@@ -15,7 +15,7 @@ JOBS = {
     name: fn
     for module in (block_jobs, export_jobs)
     for name, fn in vars(module).items()
-    if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_")
+    if getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_") and fn.__annotations__.get("return") == "DataFrame"
 }
 # Jobs that write side outputs or run a stream are exercised elsewhere.
 SKIP = {"process_collection_orders", "stream_collection_orders", "correct_blocks", "recall_collection_orders", "ingest_collection_orders", "resolve_audit", "block_version_chains", "register_budget_codes"}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from helpers import table
 from pyspark.sql import functions as F
 from test_collection import _inputs
 
@@ -115,3 +117,23 @@ def test_a_block_made_and_corrected_by_the_stream_stays_live_once(spark, workdir
     ).awaitTermination()
     made = stream.collection_stream_run(spark, f"{workdir}/state", *args).blocks.where("uuid = 'NEW'").collect()
     assert {(r.objid, r.state, r.parent_id) for r in made} == {(15, "T", None), (16, "T", 15), (17, "N", 16)}
+
+
+@pytest.mark.parametrize("arrival", [[1, 2], [2, 1]])
+def test_a_pair_arriving_in_two_batches_has_one_complete_document(spark, workdir, arrival):
+    import datetime as dt
+
+    from test_export import _pair
+
+    from ledgerflow.plans.export import ExportInputs
+    from ledgerflow.streaming import export as export_stream
+
+    orders, ops, links = _pair(spark)
+    inputs = lambda seen: ExportInputs(seen, ops, links, table(spark, "tax_details", []))
+    handle = export_stream.make_export_handler(f"{workdir}/state", inputs, lambda _: dt.datetime(2026, 1, 1))
+    for batch, leg in enumerate(arrival):
+        handle(orders.where(F.col("id") == leg), batch)
+    registry = spark.read.parquet(*[f"{d}/registry" for d in export_stream.committed_batches(spark, f"{workdir}/state")]).collect()
+    assert len(registry) == 1 and "СУММА1    :9010" in registry[0].file_text
+    outcomes = {r.order_id: r.outcome for r in export_stream.export_stream_outcomes(spark, f"{workdir}/state").collect()}
+    assert outcomes == {1: "EXPORTED", 2: "PAIRED"}

@@ -19,13 +19,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerflow.config import DEFAULT_BLOCKS, BlockConfig
 from ledgerflow.functions.dates import parse_dmy
 from ledgerflow.functions.text import account_currency, null_if_blank
 from ledgerflow.operators.blocks.status import reserved_totals
-from ledgerflow.session import ensure_checkpoint_dir
+from ledgerflow.operators.running import in_order
 from ledgerflow.sources.tables import blanks_to_null
 
 CREATE = "CREATE"
@@ -453,22 +452,6 @@ def register_budget_codes(orders: DataFrame, dictionary: DataFrame | None = None
     return old.select("kbk", "code_id").unionByName(new.select("kbk", (F.lit(int(top)) + F.col("place")).alias("code_id")))
 
 
-def in_order(rows: DataFrame, column: str) -> DataFrame:
-    """``rows`` with their ``place`` from 1 on by a unique column.
-
-    Tasks count their own range of values; only the ranges' sizes meet in one task. The
-    ranges are checkpointed, so a place never changes once it is read.
-    """
-    ensure_checkpoint_dir(rows.sparkSession)
-    ranged = rows.repartitionByRange(column).sortWithinPartitions(column).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    ranged = ranged.withColumn("_range", F.shiftright("_row", 33))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_n")).select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    place = F.col("_before") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)) + 1
-    return ranged.join(sizes, "_range").select(*rows.columns, place.alias("place"))
-
-
-
 # -- reference SQL (DuckDB) over the tables registered as views -------------------------
 
 _PAYER = """

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.blocks import audit, chains, history, lifecycle, status
+from ledgerflow.operators.blocks import audit, chains, history, lifecycle, recalls, status
 from ledgerflow.plans import collection
 from ledgerflow.session import shared_output_dir
 from ledgerflow.sources import ingest
@@ -160,6 +160,17 @@ def recall_collection_orders(spark: SparkSession, root: str, out_dir: str | None
     return run.results
 
 
+def gate_recalls(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """What each recall left to collect; writes the block table that the accepted ones leave."""
+    t = Tables(spark, root)
+    out = out_dir or shared_output_dir(spark, "gate_recalls")
+    gated = recalls.gate_recalls(t.order_recalls, t.fund_blocks, t.contracts, t.block_movements)
+    write_version(spark, f"{out}/gated", 1, {"recalls": gated})
+    gated = read_version(spark, f"{out}/gated", 1, "recalls")
+    write_version(spark, out, 1, {"fund_blocks": recalls.apply_accepted(t.order_recalls, gated, t.fund_blocks)})
+    return gated
+
+
 def audit_events(spark: SparkSession, root: str) -> DataFrame:
     """WAIT audit rows of every step the orders and recalls take."""
     t = Tables(spark, root)

@@ -241,10 +241,12 @@ def test_budget_codes_get_one_id_each(spark):
 
 
 def test_places_do_not_depend_on_ranges(spark):
+    from ledgerflow.operators import running
+
     names = sorted(f"{i * 7919 % 1000:03}" for i in range(1000))
-    placed = L.in_order(spark.createDataFrame([(n,) for n in reversed(names)], "name string").repartition(7), "name")
+    placed = running.in_order(spark.createDataFrame([(n,) for n in reversed(names)], "name string").repartition(7), "name")
     assert [r.name for r in sorted(placed.collect(), key=lambda r: r.place)] == names
-    assert placed.agg({"place": "min"}).first()[0] == 1 and L.in_order(placed.limit(0).select("name"), "name").isEmpty()
+    assert placed.agg({"place": "min"}).first()[0] == 1 and running.in_order(placed.limit(0).select("name"), "name").isEmpty()
 
 
 def test_resolve_audit_matches_brute_force(spark):

@@ -345,7 +345,8 @@ def latest_per_key(df: DataFrame, key: str, time_col: str, tie_col: str, value_c
 def apply_closes(blocks: DataFrame, closes: DataFrame, state: str = "T") -> DataFrame:
     """Blocks with state ``state`` and ``date_e`` = the latest close time of each closed block.
 
-    ``closes`` holds (block_id, close_time, request_id); the latest close wins.
+    ``closes`` holds (block_id, close_time, request_id); the latest close wins. If the
+    blocks have a column ``closed_by_log``, it becomes true for each closed block.
     """
     last = latest_per_key(closes, "block_id", "close_time", "request_id", ["close_time"])
     j = blocks.join(last, blocks["objid"] == last["block_id"], "left")
@@ -356,6 +357,8 @@ def apply_closes(blocks: DataFrame, closes: DataFrame, state: str = "T") -> Data
             cols.append(F.when(closed, F.lit(state)).otherwise(F.col("state")).alias("state"))
         elif c == "date_e":
             cols.append(F.when(closed, F.col("close_time")).otherwise(F.col("date_e")).alias("date_e"))
+        elif c == "closed_by_log":
+            cols.append((closed | F.coalesce(c, F.lit(False))).alias(c))
         else:
             cols.append(blocks[c])
     return j.select(*cols)

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.blocks import audit, chains, history, lifecycle, recalls, status
-from ledgerflow.plans import collection
-from ledgerflow.session import shared_output_dir
+from ledgerflow.plans import audit_log, collection
+from ledgerflow.session import ensure_checkpoint_dir, shared_output_dir
 from ledgerflow.sources import ingest
 from ledgerflow.streaming import collection as stream
-from ledgerflow.sources.snapshots import latest_version, read_version, write_version
+from ledgerflow.sources.snapshots import committed_versions, latest_version, read_version, version_path, write_version
 from ledgerflow.sources.tables import Tables, lookup_list
 
 
@@ -230,36 +230,50 @@ def process_collection_orders(spark: SparkSession, root: str, out_dir: str | Non
 def maintain_fund_blocks(spark: SparkSession, root: str, out_dir: str | None = None, period: str = "quarter") -> DataFrame:
     """Carry the block table through the log, one committed version per ``period`` (day, week, month, ...).
 
-    Each run applies its period's orders and recalls to the last committed version and
-    writes the next one with its details and audit rows. Periods already committed under
-    ``out_dir`` are skipped. The final blocks don't depend on the length of a period.
+    A run applies all orders and recalls that no committed run has read, period by period,
+    to the last committed version; each version comes with its details, audit rows and the
+    requests it has read. So a run without new requests changes nothing, and requests that
+    arrive later, even for a period that is committed, are applied by the next run. The final
+    blocks don't depend on how the log was split.
     """
     t = Tables(spark, root)
     out = out_dir or shared_output_dir(spark, "maintain_fund_blocks")
-    start = F.date_trunc(period, "event_time").cast("date")
-    events = t.collection_orders.select(start.alias("start"), F.col("parent_doc_id").alias("named")).unionByName(
-        t.order_recalls.select(start.alias("start"), F.col("doc_id").alias("named"))
-    )
-    named = events.agg(F.max("named")).first()[0] or 0
-    current = t.fund_blocks.select("*", F.lit("GIVEN").alias("origin"), F.col("objid").alias("origin_id"))
-    done = latest_version(spark, out)
-    if done is not None:
-        current = read_version(spark, out, done, "fund_blocks")
-    for row in events.select("start").distinct().orderBy("start").collect():  # a row per calendar period
-        version = int(row.start.strftime("%Y%m%d"))
-        if done is not None and version <= done:
-            continue
+    request = lambda kind, named: ("request_id", F.lit(kind).alias("kind"), F.date_trunc(period, "event_time").cast("date").alias("start"), F.trunc("event_time", "month").alias("month"), F.col(named).alias("named"))
+    log = t.collection_orders.select(*request("ORDER", "parent_doc_id")).unionByName(t.order_recalls.select(*request("RECALL", "doc_id")))
+    named = log.agg(F.max("named")).first()[0] or 0
+    current = t.fund_blocks.select("*", F.lit("GIVEN").alias("origin"), F.col("objid").alias("origin_id"), F.lit(False).alias("closed_by_log"))
+    version = latest_version(spark, out) or 0
+    if version:
+        current = read_version(spark, out, version, "fund_blocks")
+        read = spark.read.parquet(*[f"{version_path(out, v)}/read" for v in committed_versions(spark, out)])
+        log = log.join(read, ["month", "kind", "request_id"], "left_anti")
+    ensure_checkpoint_dir(spark)
+    log = log.checkpoint()
+    for row in log.select("start").distinct().orderBy("start").collect():  # a row per calendar period
+        version += 1
+        part = log.where(F.col("start") == F.lit(row.start))
+        of_kind = lambda table, kind: table.join(part.where(F.col("kind") == kind).select("request_id"), "request_id", "left_semi")
         run = collection.maintain_blocks(
-            current, t.collection_orders.where(start == F.lit(row.start)), t.order_recalls.where(start == F.lit(row.start)),
+            current, of_kind(t.collection_orders, "ORDER"), of_kind(t.order_recalls, "RECALL"),
             t.message_lines, t.account_numbers, t.contracts, max(lifecycle.id_base(current), int(named) + 1),
             t.block_movements, lookup_list(t.lookups, "banks"),
         )
-        write_version(spark, out, version, run.tables())
+        write_version(spark, out, version, run.tables() | {"read": part.select("request_id", "kind", "month")})
         run.release()
         current = read_version(spark, out, version, "fund_blocks")
     return current.select("origin", "origin_id", "parent_id", "uuid", "dog_id", "state", "sum_limit", "date_b", "date_e")
 
 
+def maintain_audit_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Carry the audit log through the months; returns every step with the status of its last attempt."""
+    t = Tables(spark, root)
+    out = out_dir or shared_output_dir(spark, "maintain_audit_log")
+    steps = audit_log.audit_steps(t.collection_orders, t.order_recalls, t.message_lines, t.account_numbers, t.contracts, t.fund_blocks, t.block_movements).checkpoint()
+    for row in steps.select("month").distinct().orderBy("month").collect():  # a row per calendar month
+        audit_log.add_steps(out, steps.where(F.col("month") == F.lit(row.month)))
+    return audit_log.audit_log(spark, out)
+
+
 def stream_collection_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The order log read as a stream (all available files); writes the same tables as the batch job."""
     t = Tables(spark, root)

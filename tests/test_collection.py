@@ -309,6 +309,15 @@ def test_maintained_blocks_do_not_depend_on_the_periods(spark, workdir):
     again = block_jobs.maintain_fund_blocks(spark, workdir, f"{workdir}/week", "week")
     rows = sorted(map(str, once.collect()))
     assert rows == sorted(map(str, weekly.collect())) == sorted(map(str, again.collect()))
+    # Requests that arrive after their period was committed are applied by the next run.
+    log, late = ("collection_orders", "order_recalls"), f"{workdir}/late"
+    for name, df in tables.items():
+        df = df.where("request_id % 3 <> 1") if name in log else df
+        df.write.parquet(f"{late}/{name}.parquet")
+    block_jobs.maintain_fund_blocks(spark, late, f"{workdir}/split", "month")
+    for name in log:
+        tables[name].where("request_id % 3 = 1").write.mode("append").parquet(f"{late}/{name}.parquet")
+    assert rows == sorted(map(str, block_jobs.maintain_fund_blocks(spark, late, f"{workdir}/split", "month").collect()))
     given = {r.origin_id: (r.state, r.date_e) for r in once.where("origin = 'GIVEN'").collect()}
     assert given[10] == ("T", ts(12)) and given[13] == ("T", ts(16)) and given[12] == ("T", ts(17))
     added = {r.origin_id: (r.parent_id, r.sum_limit) for r in once.where("origin = 'ORDER'").collect()}

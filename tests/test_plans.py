@@ -18,7 +18,7 @@ JOBS = {
     if getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_") and fn.__annotations__.get("return") == "DataFrame"
 }
 # Jobs that write side outputs or run a stream are exercised elsewhere.
-SKIP = {"process_collection_orders", "stream_collection_orders", "correct_blocks", "recall_collection_orders", "ingest_collection_orders", "resolve_audit", "block_version_chains", "register_budget_codes", "gate_recalls"}
+SKIP = {"process_collection_orders", "stream_collection_orders", "correct_blocks", "recall_collection_orders", "ingest_collection_orders", "resolve_audit", "block_version_chains", "register_budget_codes", "gate_recalls", "maintain_audit_log", "maintain_fund_blocks"}
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 

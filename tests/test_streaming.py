@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from helpers import table
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 from test_collection import _inputs
 
 from ledgerflow.plans import collection
@@ -117,6 +118,8 @@ def test_a_block_made_and_corrected_by_the_stream_stays_live_once(spark, workdir
     ).awaitTermination()
     made = stream.collection_stream_run(spark, f"{workdir}/state", *args).blocks.where("uuid = 'NEW'").collect()
     assert {(r.objid, r.state, r.parent_id) for r in made} == {(15, "T", None), (16, "T", 15), (17, "N", 16)}
+    kept = stream.block_table(spark, f"{workdir}/state").read().where("uuid = 'NEW'").collect()
+    assert {(r.objid, r.state, r.parent_id) for r in kept} == {(15, "T", None), (16, "T", 15), (17, "N", 16)}
 
 
 @pytest.mark.parametrize("arrival", [[1, 2], [2, 1]])
@@ -137,3 +140,25 @@ def test_a_pair_arriving_in_two_batches_has_one_complete_document(spark, workdir
     assert len(registry) == 1 and "СУММА1    :9010" in registry[0].file_text
     outcomes = {r.order_id: r.outcome for r in export_stream.export_stream_outcomes(spark, f"{workdir}/state").collect()}
     assert outcomes == {1: "EXPORTED", 2: "PAIRED"}
+
+
+def test_a_batch_reads_and_writes_only_the_blocks_it_names(spark, workdir, monkeypatch):
+    """The batches' work does not grow: no batch looks at earlier ones, and each rewrites its own key ranges."""
+    import os
+
+    from ledgerflow.sources.keyed_tables import KeyedTable
+
+    orders, lines, numbers, contracts, blocks = _inputs(spark)
+    small = lambda state: KeyedTable(spark, f"{state}/blocks", "objid", StructType([*blocks.schema, StructField("closed_by_log", BooleanType())]), width=1)
+    monkeypatch.setattr(stream, "block_table", lambda spark, state: small(state))
+    one = orders.where("request_id = 1")
+    for batch, parent in enumerate([10, 12, 13]):
+        one.withColumns({"request_id": F.lit(batch).cast("long"), "parent_doc_id": F.lit(parent).cast("long"), "qty_to_pay": F.lit(0).cast("decimal(18,2)")}).coalesce(1).write.parquet(f"{workdir}/src/p{batch}")
+    args = (lines, numbers, contracts)
+    with monkeypatch.context() as patched:
+        patched.delattr(stream, "_pieces_so_far")
+        stream.start_collection_stream(spark, f"{workdir}/src/*", f"{workdir}/state", f"{workdir}/ckpt", blocks, *args, max_files_per_trigger=1).awaitTermination()
+    written = [[n for n in os.listdir(f"{workdir}/state/blocks/v={v:012d}/rows") if n.startswith("_range")] for v in (1, 2, 3)]
+    assert sorted(map(tuple, written)) == [("_range=10",), ("_range=12",), ("_range=13",)]
+    want = stream.collection_stream_run(spark, f"{workdir}/state", *args).blocks
+    assert _norm(small(f"{workdir}/state").read().drop("closed_by_log")) == _norm(want)

@@ -10,6 +10,7 @@ document of fitting length closes the small gap that remains.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ ROWS_PER_WINDOW = 10_000
 #: The ranking is followed until less than this share of a source's target is missing, or nothing fits.
 SMALL_GAP = 0.001
 
+#: Text whose words are counted at a time; counting needs several bytes for each.
+COUNTED_BYTES = 2 << 20
+
 _WORD = np.ones(256, bool)
 _WORD[[0x20, *range(0x09, 0x0E)]] = False
 
@@ -50,7 +54,10 @@ def word_counts(texts: pa.Array) -> np.ndarray:
 @F.arrow_udf(T.LongType())
 def _words(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for part in texts:
-        yield pa.array(word_counts(part), pa.int64())
+        rows = max(1, len(part) * COUNTED_BYTES // max(1, part.nbytes))
+        counts = [word_counts(part.slice(start, rows)) for start in range(0, len(part), rows)]
+        yield pa.array(np.concatenate([np.empty(0, np.int64), *counts]), pa.int64())
+        pa.default_memory_pool().release_unused()  # worker processes live on; what Arrow holds back adds up
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most_copies: float) -> DataFrame:
@@ -77,6 +84,20 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return leveled.select("source", "source_size", "source_rows", target.alias("target"))
 
 
+#: What orders a source's documents; no two different documents agree in it.
+PLACE = ("rank", "doc_id", "text_key")
+
+
+def _ranked(rows: DataFrame, most_copies: int, seed: int) -> DataFrame:
+    """``rows`` with the copies that are certain, a random draw, and the rank by odds that follows from it."""
+    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    certain = F.least(F.floor(ratio), F.lit(most_copies))
+    odds = (ratio - certain) / (1 - (ratio - certain))
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_key"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    rank = F.when(odds > 0, draw / (1 - draw) / odds).otherwise(draw / (1 - draw))
+    return rows.select("*", certain.alias("certain"), draw.alias("draw"), rank.alias("rank"))
+
+
 def mix_sources(
     documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_copies: int = 2, seed: int = 17
 ) -> DataFrame:
@@ -87,31 +108,36 @@ def mix_sources(
     with a null text, takes part with size 0; null doc_ids and repeated rows count like
     any other; other columns are ignored. The same rows always give the same mix.
     """
+    return _mix(documents, weights, share, most_copies, seed)[0]
+
+
+def _mix(documents: DataFrame, weights: Sequence[float], share: float, most_copies: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The copies of each document, and per source how they were decided.
+
+    The second table has of, source_size, target, rounds (the gap and the last place drawn of
+    each round) and last (the place of the document that closed the gap).
+    """
     sized = documents.select("doc_id", "source", F.xxhash64("text").alias("text_key"), _words("text").alias("size"))
     sized = saved(sized, "document-sizes")
     sources = source_targets(sized, weights, share, most_copies)
     rows = sized.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).select("d.*", "source_size", "source_rows", "target")
 
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    certain = F.least(F.floor(ratio), F.lit(most_copies))
-    odds = (ratio - certain) / (1 - (ratio - certain))
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_key"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    rank = F.when(odds > 0, draw / (1 - draw) / odds).otherwise(draw / (1 - draw))
-    rows = rows.select("*", certain.alias("certain"), rank.alias("rank"))
-
+    rows = _ranked(rows, most_copies, seed)
     missing = F.when(F.col("certain") < most_copies, F.col("target") - F.col("certain") * F.col("source_size")).otherwise(0.0)
     spread = F.ceil(F.col("source_rows") / ROWS_PER_WINDOW)
-    left = rows.select("*", F.floor(draw * spread).alias("slice"), missing.alias("gap"))
+    left = rows.select("*", F.floor(F.col("draw") * spread).alias("slice"), missing.alias("gap"))
     columns = ["doc_id", "source", "text_key", "size", "source_size", "target"]
-    settled = []
+    settled, rounds = [], []
     while True:
         ranked = saved(_draw_in_order(left), "ranked-documents")
         gaps = ranked.groupBy(F.col("source").alias("of")).agg(
             (F.max("gap") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("new_gap"),
             F.min(F.when(~F.col("drawn"), F.col("size"))).alias("shortest"),
             F.max("target").alias("of_target"),
+            F.struct(F.max("gap").alias("gap"), F.max(F.when(F.col("drawn"), F.struct(*PLACE))).alias("until")).alias("round"),
         )
         gaps = saved(gaps, "source-gaps")
+        rounds.append(gaps.select("of", "round"))
         rest = ranked.join(gaps, F.col("source").eqNullSafe(F.col("of")))
         # Beyond twice the gap, a document can neither fit nor close it.
         useful = ~F.col("drawn") & (F.col("size") < 2 * F.col("new_gap"))
@@ -122,12 +148,15 @@ def mix_sources(
 
     # The words still missing go to the document left over that comes closest to them.
     place = F.struct(F.abs(F.col("size") - F.col("gap")).alias("distance"), "rank", "doc_id", "text_key")
-    last = left.where(F.col("size") > 0).groupBy(F.col("source").alias("of")).agg(F.min(place).alias("last"))
+    last = saved(left.where(F.col("size") > 0).groupBy(F.col("source").alias("of")).agg(F.min(place).alias("last")), "closing-documents")
     closing = F.coalesce(place.eqNullSafe(F.col("last")), F.lit(False))
     result = left.join(last, F.col("source").eqNullSafe(F.col("of")), "left").select(*columns, (F.col("certain") + closing.cast("long")).alias("copies"))
     for part in settled:
         result = result.unionByName(part)
-    return result
+    decided = reduce(DataFrame.union, rounds).groupBy("of").agg(F.collect_list("round").alias("rounds")).alias("r")
+    decided = decided.join(last.alias("l"), F.col("r.of").eqNullSafe(F.col("l.of")), "left").select("r.of", "rounds", F.struct(*(f"last.{c}" for c in PLACE)).alias("last"))
+    decided = decided.join(sources, F.col("of").eqNullSafe(F.col("source"))).drop("source", "source_rows")
+    return result, decided
 
 
 def _draw_in_order(rows: DataFrame) -> DataFrame:
@@ -144,13 +173,22 @@ def _draw_in_order(rows: DataFrame) -> DataFrame:
     return ranked.select(*rows.columns, drawn.alias("drawn"))
 
 
-def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The documents of the mix: each row as often as the mix takes it, all columns as they are."""
-    mix = mix_sources(documents).groupBy("doc_id", "source", "text_key").agg(F.max("copies").alias("copies"))
-    keyed = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("key"))
-    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source")) & (F.col("key") == F.col("text_key"))
-    chosen = keyed.join(saved(mix.where("copies > 0"), "mix"), same)
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+def mixed_documents(
+    documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_copies: int = 2, seed: int = 17
+) -> DataFrame:
+    """The documents of the mix: each row as often as the mix takes it, all columns as they are.
+
+    Every row's copies follow from its source's decisions, a row per source, so texts are not
+    shuffled while the planner sees that the sources are few. Equal rows get equal copies.
+    """
+    decided = saved(_mix(documents, weights, share, most_copies, seed)[1], "mix")
+    keyed = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"), _words("text").alias("size"))
+    keyed = keyed.select("*", F.col("row.doc_id").alias("doc_id"), F.col("row.source").alias("source"))
+    rows = _ranked(keyed.join(decided, F.col("source").eqNullSafe(F.col("of"))), most_copies, seed)
+    place = F.struct(*PLACE)
+    drawn = F.exists("rounds", lambda r: (r["gap"] > 0) & (F.col("size") <= r["gap"]) & F.coalesce(place <= r["until"], F.lit(False)))
+    copies = F.col("certain") + (drawn | (place == F.col("last"))).cast("long")
+    return rows.select("row", copies.alias("copies")).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

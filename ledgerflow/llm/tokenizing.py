@@ -23,6 +23,11 @@ CACHED_WORDS = 500_000
 _UNEVEN = r" ([\s\v\x1c-\x1f\x{85}\pZ]|$)"
 _CUT = re.compile(r" (?=\S)")
 
+#: Many words are encoded as one text with this sign between them; those that hold it or white space are not.
+_BETWEEN = "~"
+_APART = re.compile(rf"[\s{_BETWEEN}]|^$")
+_TOGETHER = 100
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the one TOKENIZER_DIR names."""
@@ -36,7 +41,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 class TextEncoder:
-    """Encodes texts to unsigned 32-bit ids, without special tokens.
+    """Encodes texts to unsigned 32-bit ids as the tokenizer does without adding special tokens.
 
     ``spaces_matter`` is True for tokenizers that keep white space and give each word
     the one space before it (byte level), False for those that drop white space.
@@ -45,8 +50,8 @@ class TextEncoder:
     def __init__(self, definition: str, spaces_matter: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._spaces_matter = spaces_matter
+        self._between = self._tokenizer.encode(f" {_BETWEEN}", add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -59,14 +64,31 @@ class TextEncoder:
         if len(self._known) + len(words) > CACHED_WORDS:
             self._forget()
         new = list(dict.fromkeys(word for word in words if word not in self._known))
-        if new:
-            encoded = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ends = np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(new)), "right")
-            self._known.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
-            self._ends = np.append(self._ends, self._ends[-1] + ends)
-            self._ids = np.append(self._ids, np.array(encoded.ids, np.uint32))
+        apart = [word for word in new if _APART.search(word, int(self._spaces_matter and word[:1] == " "))
+                 or self._spaces_matter and word[:1] != " " or len(self._between) != 1]
+        rest = set(apart)
+        for part, encode in ((apart, self._encode_apart), ([word for word in new if word not in rest], self._encode_together)):
+            if part:
+                ids, ends = encode(part)
+                self._known.update(zip(part, range(len(self._known), len(self._known) + len(part)), strict=True))
+                self._ends = np.append(self._ends, self._ends[-1] + ends)
+                self._ids = np.append(self._ids, ids)
         return np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
 
+    def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32), np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(words)), "right")
+
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that begin anew after white space; much faster than one by one."""
+        after = f" {_BETWEEN}" if self._spaces_matter else f" {_BETWEEN} "
+        texts = [after.join([*words[i : i + _TOGETHER], ""]) for i in range(0, len(words), _TOGETHER)]
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        between = np.flatnonzero(ids == self._between[0])
+        if len(between) != len(words):
+            return self._encode_apart(words)
+        return np.delete(ids, between), between - np.arange(len(words))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids end. A null counts as an empty text."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")

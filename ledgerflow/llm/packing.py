@@ -29,7 +29,7 @@ class Limits:
     """What one sequence holds at most."""
 
     tokens: int = 2048
-    segments: int = 64
+    segments: int = 1024
     loss_tokens: int = 2048
 
 
@@ -146,7 +146,7 @@ def pack_examples(
             rows, packer.rows = packer.rows, []
             return pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
-        for batch in text_slices(batches, "text", 8 << 20):
+        for batch in text_slices(batches, "text", 4 << 20):
             ids, ends = encoder.encode(batch.column("text"))
             before, prompt_ends = encoder.encode(batch.column("prompt"))
             texts, prompts = np.split(ids, ends)[:-1], np.split(before, prompt_ends)[:-1]

@@ -32,7 +32,7 @@ def build_session(
         # Python call-site capture costs several JVM round trips per column expression;
         # the export builds thousands of them, so it is off here.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # The export checkpoints twice per run (and per micro-batch when streaming);
+        # The export checkpoints several tables per run (and per micro-batch when streaming);
         # let the context cleaner remove checkpoint files once nothing refers to them.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from helpers import OPEN, money, table, ts
+from pyspark.sql import functions as F
 
 from ledgerflow.operators.blocks import lifecycle as L
 from ledgerflow.plans import block_jobs, collection
+from ledgerflow.sources.ingest import split_collection_orders
 
 TAG = "НомСчПл"
 
@@ -217,7 +219,7 @@ def test_tax_dates(spark):
         "collection_orders",
         [{"request_id": i, "event_time": ts(1), "message_id": 1, "tax_date": d, "tax_number_doc": "  N1 "} for i, d in enumerate(dates)],
     )
-    ctx = orders.withColumn("route", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("CREATE"))
+    ctx = orders.withColumn("route", F.lit("CREATE"))
     got = {r.request_id: (r.doc_date, r.outcome, r.doc_number) for r in L.create_tax_details(ctx).collect()}
     assert got[0] == (dt.date(2025, 3, 15), "OK", "N1")
     assert got[1][0] == dt.date(2025, 2, 1) and got[2][0] == dt.date(2025, 2, 1)
@@ -322,3 +324,38 @@ def test_maintained_blocks_do_not_depend_on_the_periods(spark, workdir):
     assert given[10] == ("T", ts(12)) and given[13] == ("T", ts(16)) and given[12] == ("T", ts(17))
     added = {r.origin_id: (r.parent_id, r.sum_limit) for r in once.where("origin = 'ORDER'").collect()}
     assert added[8] == (10, money(60)) and added[1] == (None, money(10)) and 11 not in added
+
+
+def test_orders_without_a_key_are_set_aside(spark):
+    orders = table(
+        spark,
+        "collection_orders",
+        [
+            {"request_id": 1, "event_time": ts(1), "message_id": 1, "kbk": "", "purpose": " "},
+            {"request_id": 2, "event_time": None, "message_id": None},
+            {"request_id": None, "event_time": ts(1), "message_id": 3},
+        ],
+    )
+    accepted, quarantined = split_collection_orders(orders)
+    assert [(r.request_id, r.kbk, r.purpose) for r in accepted.collect()] == [(1, None, " ")]
+    assert {r.request_id: r.reason for r in quarantined.collect()} == {2: "missing event_time; missing message_id", None: "missing request_id"}
+
+
+def test_payee_details_take_the_bank_from_the_directory(spark):
+    valid = {"event_time": ts(1), "message_id": 1, "unique_code": "u", "qty_to_pay": money(5)}
+    orders = table(
+        spark,
+        "collection_orders",
+        [
+            {"request_id": 1, **valid, "payee_bank_bic": "044", "payee_name": "N", "payee_account": "A", "payee_bank_account": "C"},
+            {"request_id": 2, **valid, "payee_bank_bic": "045"},
+            {"request_id": 3, **valid, "unique_code": None},
+            {"request_id": 4, **valid, "qty_to_pay": None},
+        ],
+    )
+    banks = spark.createDataFrame([("044", "Банк", "Тверь"), ("044", "Банк", "Тверь")], "bic string, name string, city string")
+    rows = {r.request_id: r for r in L.create_payee_details(orders.withColumn("route", F.lit("CREATE")), 100, banks).collect()}
+    assert set(rows) == {1, 2} and L.create_payee_details(orders.withColumn("route", F.lit("CORRECT")), 100, banks).isEmpty()
+    assert (rows[1].payee_id, rows[1].block_id, rows[1].bank_name, rows[1].bank_city) == (-101, 101, "Банк", "Тверь")
+    assert (rows[1].name, rows[1].account, rows[1].corr_account, rows[1].priority) == ("N", "A", "C", 3)
+    assert rows[2].bank_name is None

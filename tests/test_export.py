@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 import pytest
-from helpers import money, table
+from helpers import money, order, table
 from pyspark.sql import functions as F
 
 from ledgerflow.config import ExportConfig
@@ -18,18 +18,6 @@ from ledgerflow.sources import export_files
 NOW = dt.datetime(2026, 1, 1, 9, 8, 7)
 
 
-def order(**kw):
-    base = dict(
-        id=1, num="1234567", status="0", note="n", grp="101", filial="382", fin_op_id=1, fin_op_code=1,
-        created=dt.datetime(2025, 3, 4, 5, 6, 7), od=dt.date(2025, 3, 5), vltr=dt.date(2025, 3, 6), tex="Оплата",
-        cash_sym="02", pyr_ls="40817810000000000001", pyr_cur="810", pyr_amount=money(100.5),
-        pyr_np_fio="Иванов", pyr_np_idn="123", pyr_np_ls="40817810000000000001", rcp_ls="20202810000000000002",
-        rcp_cur="810", rcp_amount=money(100.5), rcp_bik="044", rcp_name="Получатель", rcp_idn="777", rcp_bank="Банк",
-    )
-    base.update(kw)
-    return base
-
-
 def test_decimal_text(spark):
     df = spark.createDataFrame([(money(100.5),), (money(100),), (money(0.5),), (money(-0.5),), (money(0),), (None,)], "a decimal(18,2)")
     assert [r[0] for r in df.select(decimal_text(F.col("a"))).collect()] == ["100.5", "100", ".5", "-.5", "0", None]

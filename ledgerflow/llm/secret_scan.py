@@ -32,9 +32,12 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 #: A sign of assignment: =, :, :=, =>; not a comparison or a doubled colon.
 _SIGN = re.compile(r"(?<![=!<>:+*/%&|^~-])(?::=|=>|=(?![=~])|:(?![:=/]))")
 _STRING = r""""(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'"""
-#: An unquoted value goes on to white space, a quote, a bracket, a comma, a semicolon or an arrow, whatever signs it holds.
-_VALUE = re.compile(rf"""[ \t]*(?:[rbuf]{{0,2}}(?P<string>{_STRING})|(?P<bare>(?!#)(?:(?!->)[^\s"',;()\[\]{{}}<>])+))""")
+#: An unquoted value goes on to white space, a quote, a bracket, a comma, a semicolon, an arrow or the next
+#: parameter of an address, whatever other signs it holds.
+_VALUE = re.compile(rf"""[ \t]*(?:[rbuf]{{0,2}}(?P<string>{_STRING})|(?P<bare>(?!#)(?:(?!->|&[A-Za-z_][\w.-]*=)[^\s"',;()\[\]{{}}<>])+))""")
 _NAME = re.compile(r"[A-Za-z_$][\w$.]*")
+#: What people name variables: words, each with a short number at most. Credentials mix letters and digits.
+_PLAIN_NAME = re.compile(r"[A-Za-z]*\d{0,3}(?:[_.$]+[A-Za-z]*\d{0,3})*")
 _ADDRESS = re.compile(r"[A-Za-z][\w+.-]*://[^\s@]*$")
 _JOIN = re.compile(rf"""[ \t]*(?:\+|\.\.|\\\n)?[ \t]*(?P<string>{_STRING})""")
 
@@ -66,12 +69,16 @@ def assigned_literals(text: str) -> dict[tuple[int, int], set[str]]:
     """Spans of the literals in a text, each with every name that it reaches through assignments.
 
     ``b = a`` gives the literals of ``a`` the name ``b`` too, in whatever order the two
-    stand. Joined strings count one by one under the same name.
+    stand. Joined strings count one by one under the same name. An unquoted name is a
+    literal only if nobody would name a variable so. Of the signs within an unquoted value,
+    the first after a sensitive name and the first after another one count, so the time
+    taken grows with the length of the text alone.
     """
     spans: dict[str, set[tuple[int, int]]] = {}
     copies: dict[str, set[str]] = {}  # from a constant to the names that take its value
     names: dict[tuple[int, int], set[str]] = {}
     bare_end = 0  # of the last unquoted value; signs within it have values that end there too
+    within: set[bool] = set()  # whether the names before signs within that value were sensitive
     for sign in _SIGN.finditer(text):
         end = sign.start()
         while end and text[end - 1] in " \t\"']":
@@ -88,6 +95,12 @@ def assigned_literals(text: str) -> dict[tuple[int, int], set[str]]:
             low, high = value.span("string" if string else "bare")
             if not string:
                 bare_end = high
+                within.clear()
+        else:
+            sensitive = name_score(name) > 0
+            if sensitive in within:
+                continue
+            within.add(sensitive)
         if not name or text[high : high + 1] in ("(", "["):  # a call or a lookup is no literal
             continue
         if string:
@@ -100,7 +113,7 @@ def assigned_literals(text: str) -> dict[tuple[int, int], set[str]]:
         constant = _NAME.fullmatch(text, low, high)
         if constant:
             copies.setdefault(constant[0], set()).add(name)
-            if constant[0] not in spans:  # an unquoted word of a configuration file
+            if constant[0] not in spans and not _PLAIN_NAME.fullmatch(constant[0]):  # an unquoted word of a configuration file
                 names.setdefault((low, high), set()).add(name)
         elif name_score(name) > 1 or not _ADDRESS.match(text[low:high]):  # an address alone is public
             names.setdefault((low, high), set()).add(name)

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import json
+import time
 
 import numpy as np
 import pytest
@@ -114,3 +115,33 @@ def test_tool_calls_are_linked(spark):
     assert first[1].n_calls == first[1].n_answered == 2
     assert found.where("conv_id = 2").first().problem == "arguments are no JSON object" and found.count() == 7
     assert chat.link_tool_calls(messages.limit(0), tools).isEmpty()
+
+
+def test_articles_in_several_sections_come_out_whole():
+    source = """<body><div class=top-nav><a href=/>Home</a> <a href=/b>All about us.</a></div><div class=content>
+    <div class=title><h1>Old roots</h1></div><div class=lead>They grow in the dark.</div>
+    <div class=text><p>Seven wizards mix a potion of many rare herbs and old roots.<p>Then they wait for a long and quiet night to pass.</div>
+    <div class=more><p>Nobody knows why &amp; how.</div><div><a href=/1>Read this next.</a></div><div class=comments>Well said, all of it.</div></div></body>"""
+    assert html_text.main_text(source, None).split("\n") == [
+        "Old roots", "They grow in the dark.", "Seven wizards mix a potion of many rare herbs and old roots.", "Then they wait for a long and quiet night to pass.", "Nobody knows why & how.",
+    ]
+
+
+def test_unclosed_items_stand_side_by_side():
+    page = html_text.parse_page("<ul><li>a<li>b<ul><li>c</ul><li>d</ul><table><tr><td>e<td>f<tr><td>g</table>")
+    assert [text for _, text, _ in page.blocks] == list("abcdefg")
+    depths = [0]
+    for node in page.nodes[1:]:
+        depths.append(depths[node.parent] + 1)
+    assert [depths[node] for node, _, _ in page.blocks] == [2, 2, 4, 2, 3, 3, 3]
+
+
+@pytest.mark.parametrize("part", ["<b ", "<li>a", "<td>x", "<div>a", "<p><b>", "<pre>a", "<!a ", '<a href="', "<title></title", "<ul><li>a", "<p title='x\">a "])
+def test_extraction_takes_time_in_proportion_to_the_page(part):
+    start = time.process_time()
+    html_text.main_text(part * (1_000_000 // len(part)), None)
+    assert time.process_time() - start < 30
+
+
+def test_no_pages_give_no_texts(spark):
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()

@@ -45,12 +45,22 @@ def margin_owners(orders: DataFrame, order_ops: DataFrame | OrderNumbers, fx_lin
     return j.select("id", "conversion_id", F.col("s_status").alias("conversion_status"))
 
 
+def _links_either_way(fx_links: DataFrame) -> DataFrame:
+    return fx_links.select(F.col("marg_uno").alias("uno"), F.col("dt_uno").alias("other")).union(fx_links.select("dt_uno", "marg_uno"))
+
+
+def with_linked_orders(ids: DataFrame, order_ops: DataFrame, fx_links: DataFrame) -> DataFrame:
+    """The given order ids and those of their conversions or margin orders."""
+    own = order_ops.join(ids.select(F.col("id").alias("order_id")), "order_id", "left_semi").select("uno")
+    others = own.join(_links_either_way(fx_links), "uno").select(F.col("other").alias("uno"))
+    return ids.select("id").union(order_ops.join(others, "uno", "left_semi").select("order_id")).distinct()
+
+
 def awaiting_other_leg(requested: DataFrame, orders: DataFrame, order_ops: DataFrame, fx_links: DataFrame) -> DataFrame:
     """Ids of requested conversions and margin orders whose other leg has operation numbers but has not arrived yet."""
     own = order_ops.join(requested.select(F.col("id").alias("order_id")), "order_id", "left_semi").select(F.col("order_id").alias("id"), "uno")
-    either_way = fx_links.select(F.col("marg_uno").alias("uno"), F.col("dt_uno").alias("other")).union(fx_links.select("dt_uno", "marg_uno"))
     other = order_ops.select(F.col("order_id").alias("other_id"), F.col("uno").alias("other"))
-    legs = own.join(either_way, "uno").join(other, "other")
+    legs = own.join(_links_either_way(fx_links), "uno").join(other, "other")
     return legs.join(orders.select(F.col("id").alias("other_id")), "other_id", "left_anti").select("id").distinct()
 
 

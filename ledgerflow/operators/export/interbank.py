@@ -259,10 +259,17 @@ def interbank_payer_name_column(budget: Column, norm: Column, has_inn: Column, a
     return F.when(budget, budget_name).otherwise(raw)
 
 
-def flag_new_recipients(orders: DataFrame, cfg: ExportConfig = DEFAULT_EXPORT, candidates: DataFrame | None = None) -> DataFrame:
+def payment_days(orders: DataFrame) -> DataFrame:
+    """The days on which each recipient account was paid (rcp_bik, rcp_ls, od); a day may repeat."""
+    return orders.select("rcp_bik", "rcp_ls", "od").dropna()
+
+
+def flag_new_recipients(
+    orders: DataFrame, cfg: ExportConfig = DEFAULT_EXPORT, candidates: DataFrame | None = None, history: DataFrame | None = None
+) -> DataFrame:
     """Large interbank payments to a monitored account that nobody paid in the past year.
 
-    History is the order table itself. Per (bank, account) the distinct payment days
+    History is the order table itself, unless ``history`` gives its ``payment_days``. Per (bank, account) the distinct payment days
     are few (bounded by the calendar, however hot the account), so the latest earlier
     day is a ``lag`` over them; an order is new when that day is missing or more than
     365 days back. Same-day payments do not count. With ``candidates`` (ids of the
@@ -270,7 +277,7 @@ def flag_new_recipients(orders: DataFrame, cfg: ExportConfig = DEFAULT_EXPORT, c
     their recipients is read.
     """
     o = orders.where(doc_kind_column() == INTERBANK).select("id", "rcp_bik", "rcp_ls", "od", "rcp_amount", "rcp_cur")
-    history = orders.where(F.col("rcp_bik").isNotNull() & F.col("rcp_ls").isNotNull() & F.col("od").isNotNull())
+    history = payment_days(orders) if history is None else history
     if candidates is not None:
         o = o.join(candidates.select("id"), "id", "left_semi")
         history = history.join(o.select("rcp_bik", "rcp_ls").distinct(), ["rcp_bik", "rcp_ls"], "left_semi")

@@ -48,6 +48,8 @@ class ExportInputs:
     lookups: dict[str, DataFrame] = field(default_factory=dict)
     # Orders arrive over time: a conversion and its margin order wait for each other.
     wait_for_pairs: bool = False
+    # Days on which recipients were paid, if ``orders`` doesn't hold their whole history.
+    payment_days: DataFrame | None = None
 
     def get(self, name: str) -> DataFrame | None:
         return self.lookups.get(name)
@@ -199,7 +201,7 @@ def enrich(inp: ExportInputs, e: DataFrame, cfg: ExportConfig, now: dt.datetime,
     details = interbank.enrich_payment_details(ids, ops, payment_details(inp))
     ident = interbank.enrich_payer_identity(base.select("id", "pyr_np_ls"), inp.get("parties"))
     names = interbank.normalised_names(base.select("id", "pyr_np_fio"), inp.get("party_names"))
-    newrec = interbank.flag_new_recipients(o, cfg, candidates=ids).select("id", "new_recipient")
+    newrec = interbank.flag_new_recipients(o, cfg, candidates=ids, history=inp.payment_days).select("id", "new_recipient")
     if inp.block_docs is not None:
         transfers = interbank.block_transfer_counts(ids, ops, inp.block_docs).select("id", "operation_code")
     else:

@@ -162,3 +162,53 @@ def test_a_batch_reads_and_writes_only_the_blocks_it_names(spark, workdir, monke
     assert sorted(map(tuple, written)) == [("_range=10",), ("_range=12",), ("_range=13",)]
     want = stream.collection_stream_run(spark, f"{workdir}/state", *args).blocks
     assert _norm(small(f"{workdir}/state").read().drop("closed_by_log")) == _norm(want)
+
+
+def test_an_export_batch_reads_only_orders_that_wait_or_are_linked(spark, workdir, monkeypatch):
+    import datetime as dt
+
+    from helpers import money, order
+
+    from ledgerflow.plans import export as pipeline
+    from ledgerflow.sources.keyed_tables import KeyedTable
+    from ledgerflow.streaming import export as export_stream
+
+    held = {"pyr_ls": "30233810000000000001"}
+    new = {"fin_op_code": 7, "rcp_ls": "40702810000000000009", "rcp_amount": money(100000)}
+    batches = [
+        [order(id=1), order(id=2, **held), order(id=10, od=dt.date(2024, 3, 5), **new)],
+        [order(id=3, fin_op_code=3, rcp_cur="840", rcp_ls="40817840000000000001"), order(id=11, od=dt.date(2025, 3, 5), **new)],
+        [order(id=4, fin_op_code=9), order(id=1, status="0"), order(id=1, status="0")],
+        [order(id=5), order(id=12, od=dt.date(2026, 3, 6), **new)],
+    ]
+    ops = table(spark, "order_ops", [{"order_id": 3, "uno": "C"}, {"order_id": 4, "uno": "M"}])
+    links = table(spark, "fx_links", [{"dt_uno": "C", "marg_uno": "M"}])
+    open_day = [True]
+    daily = spark.createDataFrame([("20202810000000000002",)], "account string")
+
+    def inputs(orders):
+        days = [(dt.date(2025, 3, 5), dt.date(4012, 12, 31))] if open_day[0] else []
+        lookups = {"daily_accounts": daily, "calendar": spark.createDataFrame(days, "dcomp date, dreal date")}
+        return pipeline.ExportInputs(orders, ops, links, table(spark, "tax_details", []), lookups=lookups)
+
+    read, export = [], pipeline.export_payment_orders
+
+    def watched(inp, *args, **kwargs):
+        read.append({row.id for row in inp.orders.select("id").collect()})
+        return export(inp, *args, **kwargs)
+
+    monkeypatch.setattr(pipeline, "export_payment_orders", watched)
+    state = f"{workdir}/state"
+    handle = export_stream.make_export_handler(state, inputs, lambda _: dt.datetime(2026, 1, 1))
+    for number, rows in enumerate(batches):
+        open_day[0] = number < 3
+        handle(table(spark, "payment_orders", rows), number)
+    assert read == [{1, 2, 10}, {2, 3, 11}, {1, 2, 3, 4}, {2, 5, 12}]
+    outcomes = {row.order_id: row.outcome for row in export_stream.export_stream_outcomes(spark, state).collect()}
+    assert outcomes == {1: "EXPORTED", 2: "EXPORTED", 3: "EXPORTED", 4: "PAIRED", 5: "EXPORTED", 10: "EXPORTED", 11: "EXPORTED", 12: "EXPORTED"}
+    texts = {row.order_id: row.file_text for row in spark.read.parquet(*[f"{d}/registry" for d in export_stream.committed_batches(spark, state)]).collect()}
+    # 365 days after the last payment a recipient is known, 366 days after it is new again.
+    assert ["СДМКОНТРОЛ:1" in texts[i] for i in (10, 11, 12)] == [True, False, True]
+    assert {row.id: row.status for row in KeyedTable(spark, f"{state}/known-orders", "id", export_stream.SCHEMAS["payment_orders"]).read().collect()} == {
+        **dict.fromkeys((1, 2, 3, 5, 10, 11, 12), "2"), 4: "3",
+    }

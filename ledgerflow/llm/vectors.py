@@ -8,7 +8,8 @@ greedily towards the vector, then widens over all neighbours within range. Every
 verified on the exact cosine; a part of the searches is audited against all vectors of the
 shard, and a shard that falls short is compared in full. At last, the links of some vectors
 are audited against all vectors of their label; if links are missing, because their ends
-share no cluster, all is searched again with more clusters for each vector.
+share no cluster, all is searched again with more clusters for each vector, and compared
+in full where that does not help.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def search(
     best one not yet expanded, until none is left; then all neighbours of vectors within
     range are met, as far as that leads.
     """
-    count = len(queries)
+    count, width = len(queries), max(width, len(start))
     rows = np.arange(count)[:, None]
     met = np.zeros((count, len(vectors) + 1), bool)
     met[:, -1] = True  # stands for no neighbour
@@ -246,7 +247,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, settings: GraphSetting
         settings = replace(settings, overlap=2 * settings.overlap)
         more = _find_links(nodes, settings, least)
         before, recall = recall, _audited_recall(nodes, more, settings, least)
-        if recall <= before:  # more clusters do not help
+        if recall <= before:  # more clusters do not help: compare each label's vectors with all others
+            found = _find_links(nodes, replace(settings, most_pivots=0, overlap=1, audit_every=1, least_recall=1.0), least)
             break
         found = more
 

@@ -145,3 +145,12 @@ def test_extraction_takes_time_in_proportion_to_the_page(part):
 
 def test_no_pages_give_no_texts(spark):
     assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+
+
+def test_vectors_are_compared_in_full_if_more_clusters_find_no_more_links(spark, monkeypatch):
+    angles = np.random.default_rng(2).uniform(0, 6.28, 120)
+    frame = spark.createDataFrame([(i, i % 2, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles)], "vec_id long, label int, embedding array<double>")
+    monkeypatch.setattr(vectors, "_audited_recall", lambda *_: 0.5)
+    found = {row.vec_id: row.n_links for row in vectors.link_vectors(frame, settings=vectors.GraphSettings(shard_rows=8, overlap=1, pool=4, degree=2)).collect()}
+    linked = (np.cos(angles[:, None] - angles) >= 0.98) & (np.arange(120)[:, None] % 2 == np.arange(120) % 2)
+    assert found == {i: int(linked[i].sum()) - 1 for i in range(120)}

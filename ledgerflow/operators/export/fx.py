@@ -270,19 +270,22 @@ def fx_cash_symbols(
         postings = spark.createDataFrame([], "uno string, cash_sym_id bigint")
     if dictionary is None:
         dictionary = spark.createDataFrame([], "id bigint, ntype string, name string")
-    conv = orders.where(doc_kind_column() == CONVERSION)
     needs = (starts("pyr_ls", "20202810") | starts("rcp_ls", "20202810")) & F.col("cash_sym").isNull()
-    ops = order_numbers(orders, order_ops).select(
+    conv = orders.where(doc_kind_column() == CONVERSION).select("id", "cash_sym", needs.alias("needs"))
+    # Only conversions that lack a symbol are looked up; no other order's rows are sorted for it.
+    lacking = conv.where("needs").select(F.col("id").alias("order_id"))
+    rows = order_ops.rows if isinstance(order_ops, OrderNumbers) else order_ops
+    ops = rows.join(lacking, "order_id", "left_semi").select(
         "order_id", F.explode(F.array_compact(F.array("uno", "uno2"))).alias("any_uno")
     )
-    top = ops.join(postings.select(F.col("uno").alias("any_uno"), "cash_sym_id"), "any_uno").groupBy("order_id").agg(
+    symbols = postings.where(F.col("cash_sym_id").isNotNull()).select(F.col("uno").alias("any_uno"), "cash_sym_id")
+    top = ops.join(symbols, "any_uno").groupBy("order_id").agg(
         F.max("cash_sym_id").alias("sym_id")
     )
     names = dictionary.where(F.col("ntype") == "7").groupBy(F.col("id").alias("d_id")).agg(F.min("name").alias("d_name"))
-    j = conv.select("id", "cash_sym", "pyr_ls", "rcp_ls").join(top, F.col("id") == F.col("order_id"), "left").join(
-        names, F.col("sym_id") == F.col("d_id"), "left"
-    )
-    return j.select("id", F.when(needs, F.col("d_name")).otherwise(F.col("cash_sym")).alias("cash_sym"))
+    found = top.join(names, F.col("sym_id") == F.col("d_id")).select("order_id", "d_name")
+    j = conv.join(found, F.col("id") == F.col("order_id"), "left")
+    return j.select("id", F.when(F.col("needs"), F.col("d_name")).otherwise(F.col("cash_sym")).alias("cash_sym"))
 
 
 # Reference SQL (DuckDB).

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from helpers import money, order, table
@@ -331,6 +332,14 @@ def test_cash_symbols_of_conversions(spark):
     assert {row.id: row.cash_sym for row in rows} == {1: "57", 2: "02", 3: None, 4: None}
 
 
+def test_cash_symbols_are_looked_up_only_where_they_lack(spark, capsys):
+    """The orders that meet the operation rows are filtered by account first, so few rows are sorted."""
+    orders, ops, postings = (table(spark, name, []) for name in ("payment_orders", "order_ops", "postings"))
+    fx.fx_cash_symbols(orders, ops, postings, lookups(spark)["dictionary"]).explain("extended")
+    analysed = capsys.readouterr().out.split("== Optimized Logical Plan ==")[0]
+    assert re.search(r"Filter needs#", analysed)
+
+
 def test_purpose_by_operation(spark):
     rows = [(1, 215, "a"), (2, 119, "a"), (3, 19, "a"), (4, 80, "a"), (5, 80, None), (6, 1, "a"), (7, 19, "a")]
     orders = spark.createDataFrame(rows, "id long, fin_op_id int, purpose string")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 from helpers import money, order, table
 from pyspark.sql import functions as F
@@ -284,3 +285,11 @@ def test_one_file_per_branch_and_batch(spark, workdir):
         name = next(r.file_name for r in files if r.document_ids == [2, 10])
         with open(os.path.join(workdir, "files", "382", name), "rb") as fh:
             assert fh.read() == "a\nа\nb?\n".encode("cp866")
+
+
+def test_files_are_reported_once_per_batch_of_documents(tmp_path):
+    docs = pd.DataFrame({"directory": "A", "file_name": [f"f{i:02}" for i in range(50)], "text": "TAG :1"})
+    reported = list(export_files._writer(f"file:{tmp_path}")(iter([docs[:20], docs[20:]])))
+    assert len(reported) == 3  # the last file is complete when no document follows
+    assert pd.concat(reported)["file_name"].tolist() == docs["file_name"].tolist()
+    assert sorted(file.name for file in (tmp_path / "A").iterdir()) == docs["file_name"].tolist()

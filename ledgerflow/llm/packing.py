@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import read_corpus_table, text_slices
-from ledgerflow.llm.tokenizing import TextEncoder, share_tokenizer, tokenizer_file
+from ledgerflow.llm.tokenizing import share_tokenizer, text_encoder, tokenizer_file
 
 PIECES = "doc_id long, start long, length long, ids binary, loss_tokens long, doc_tokens long, sequence_id long, offset long"
 
@@ -138,7 +138,7 @@ def pack_examples(
     definition = tokenizer
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition.value, spaces_matter=False)
+        encoder = text_encoder(definition.value, spaces_matter=False)
         packer = SequencePacker(limits, first_id=TaskContext.get().partitionId() << 40)
         schema = pa.schema([(name, pa.binary() if kind == "binary" else pa.int64()) for name, kind in (c.split() for c in PIECES.split(", "))])
 
@@ -146,7 +146,7 @@ def pack_examples(
             rows, packer.rows = packer.rows, []
             return pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
-        for batch in text_slices(batches, "text", 4 << 20):
+        for batch in text_slices(batches, "text", 2 << 20):
             ids, ends = encoder.encode(batch.column("text"))
             before, prompt_ends = encoder.encode(batch.column("prompt"))
             texts, prompts = np.split(ids, ends)[:-1], np.split(before, prompt_ends)[:-1]

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ledgerflow.llm.tables import read_corpus_table, text_slices
-from ledgerflow.llm.tokenizing import TextEncoder, share_tokenizer, tokenizer_file
+from ledgerflow.llm.tokenizing import share_tokenizer, text_encoder, tokenizer_file
 from ledgerflow.session import shared_output_dir
 
 #: Ids of a block after which it ends with the document at hand.
@@ -52,9 +52,10 @@ def compress_pairs(ids: np.ndarray, ends: np.ndarray, first_symbol: int, least:
     last[ends] = True  # shifted by one: a document's last symbol is the one before its end
     last = last[1:]
     rules = np.empty((0, 2), np.uint32)
+    changed = np.ones(len(symbols), bool)  # an old pair that was frequent is gone, so later rounds count those with a new symbol
     while len(symbols) > 1:
         keys = (symbols[:-1].astype(np.uint64) << 32 | symbols[1:]) if first_symbol > 1 << 16 else (symbols[:-1] << 16 | symbols[1:])
-        pairs, counts = np.unique(keys[~last[:-1]], return_counts=True)
+        pairs, counts = np.unique(keys[~last[:-1] & (changed[:-1] | changed[1:])], return_counts=True)
         room = max(0, (1 << 16) - first_symbol - len(rules)) if first_symbol <= 1 << 16 else len(pairs)
         frequent = np.flatnonzero(counts >= least)
         frequent = np.sort(frequent[np.argsort(-counts[frequent], kind="stable")[:room]])
@@ -78,7 +79,9 @@ def compress_pairs(ids: np.ndarray, ends: np.ndarray, first_symbol: int, least:
         last[replaced] = last[replaced + 1]
         keep = np.ones(len(symbols), bool)
         keep[replaced + 1] = False
-        symbols, last = symbols[keep], last[keep]
+        changed = np.zeros(len(symbols), bool)
+        changed[replaced] = True
+        symbols, last, changed = symbols[keep], last[keep], changed[keep]
         shift = 32 if first_symbol > 1 << 16 else 16
         rules = np.concatenate([rules, np.stack([pairs >> shift, pairs & (1 << shift) - 1], 1).astype(np.uint32)])
     return symbols, np.flatnonzero(last) + 1, rules
@@ -138,7 +141,7 @@ def write_token_files(documents: DataFrame, tokenizer: Broadcast, path: str, voc
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = TextEncoder(tokenizer.value, spaces_matter=True), TaskContext.get().partitionId(), 0
+        encoder, part, start = text_encoder(tokenizer.value, spaces_matter=True), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         texts: list[np.ndarray] = []
         size = 0
@@ -154,7 +157,7 @@ def write_token_files(documents: DataFrame, tokenizer: Broadcast, path: str, voc
             }
             return pa.RecordBatch.from_pylist([row], _arrow_schema(BLOCKS))
 
-        for batch in text_slices(batches, "text", 8 << 20):
+        for batch in text_slices(batches, "text", 2 << 20):
             ids, ends = encoder.encode(batch.column("text"))
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), np.split(ids, ends)[:-1], strict=True):
                 doc_ids.append(doc_id)

@@ -1,13 +1,17 @@
-"""Token ids of whole texts, with a cache of the words each task has met.
+"""Token ids of whole texts, with a cache of the words each worker process has met.
 
 Byte-pair tokenizers treat every word on its own, so encoding each distinct word once
-gives the same ids as encoding the text, several times faster.
+gives the same ids as encoding the text, several times faster. Most words are letters and
+perhaps some signs; their ids come from the tokenizer's model directly, without the search
+for places to cut.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +20,18 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-#: Distinct words a task keeps encoded; the cache starts anew beyond that. It bounds memory, not results.
-CACHED_WORDS = 500_000
+#: Distinct words a worker process keeps encoded; the cache starts anew beyond that. It bounds memory, not results.
+CACHED_WORDS = 250_000
 
 #: Texts in which a byte-level tokenizer does not cut at every space, and where it cuts those.
 _UNEVEN = r" ([\s\v\x1c-\x1f\x{85}\pZ]|$)"
 _CUT = re.compile(r" (?=\S)")
 
+#: Words whose parts are known without the tokenizer's search: letters, then signs or none.
+_LETTERS = "".join(c for c in map(chr, range(0x41, 0x250)) if c.isalpha() and c not in "\u00aa\u00ba\u0130\u0149\u01f0")
+_SIGNS = ".,;:!?*#$%&"
+_PLAIN = re.compile(f" ?[{_LETTERS}]+[{_SIGNS}]*")
+
 #: Many words are encoded as one text with this sign between them; those that hold it or white space are not.
 _BETWEEN = "~"
 _APART = re.compile(rf"[\s{_BETWEEN}]|^$")
@@ -40,6 +49,16 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _strings(values: pa.Array) -> list[str]:
+    return values.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
+
+
+@lru_cache(maxsize=1)
+def text_encoder(definition: str, spaces_matter: bool) -> TextEncoder:
+    """The worker process's encoder, which the next task finds with the words it has met."""
+    return TextEncoder(definition, spaces_matter)
+
+
 class TextEncoder:
     """Encodes texts to unsigned 32-bit ids as the tokenizer does without adding special tokens.
 
@@ -52,10 +71,29 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._spaces_matter = spaces_matter
         self._between = self._tokenizer.encode(f" {_BETWEEN}", add_special_tokens=False).ids
+        self._parts = self._plain_parts()
         self._forget()
 
+    def _plain_parts(self) -> dict[int, str] | None:
+        """What the model gets for each letter and space; None if the tokenizer cuts plain words in other places."""
+
+        def parts(text: str) -> list[str]:
+            normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [part for part, _ in cutter.pre_tokenize_str(text)] if cutter else [text]
+
+        start = " " if self._spaces_matter else ""
+        letters = {letter: "".join(parts(letter)) for letter in _LETTERS}
+        space = parts(" a")[0].removesuffix(letters["a"]) if start else ""
+        run = space + "".join(letters.values())
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if parts(start + _LETTERS + _SIGNS) != [run, _SIGNS] or any(set(token) <= set(f" {_LETTERS}{_SIGNS}") for token in added):
+            return None
+        return str.maketrans(letters | {" ": space})
+
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
+        self._signs: dict[str, list[int]] = {}
         self._ids = np.empty(0, np.uint32)
         self._ends = np.zeros(1, np.int64)  # the ids of word i lie between ends i and i + 1
 
@@ -63,11 +101,15 @@ class TextEncoder:
         """The cache's number of each word, after encoding those it lacks."""
         if len(self._known) + len(words) > CACHED_WORDS:
             self._forget()
-        new = list(dict.fromkeys(word for word in words if word not in self._known))
+        new = dict.fromkeys(word for word in words if word not in self._known)
+        plain = [word for word in new if _PLAIN.fullmatch(word)] if self._parts else []
+        for word in plain:
+            del new[word]
         apart = [word for word in new if _APART.search(word, int(self._spaces_matter and word[:1] == " "))
                  or self._spaces_matter and word[:1] != " " or len(self._between) != 1]
-        rest = set(apart)
-        for part, encode in ((apart, self._encode_apart), ([word for word in new if word not in rest], self._encode_together)):
+        for word in apart:
+            del new[word]
+        for part, encode in ((plain, self._encode_plain), (apart, self._encode_apart), (list(new), self._encode_together)):
             if part:
                 ids, ends = encode(part)
                 self._known.update(zip(part, range(len(self._known), len(self._known) + len(part)), strict=True))
@@ -75,6 +117,20 @@ class TextEncoder:
                 self._ids = np.append(self._ids, ids)
         return np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
 
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that ``_PLAIN`` describes."""
+        ids, ends, tokenize = array("I"), array("q"), self._tokenizer.model.tokenize
+        for word in "\n".join(words).translate(self._parts).split("\n"):
+            letters = word.rstrip(_SIGNS)
+            ids.extend([token.id for token in tokenize(letters)])
+            if len(letters) < len(word):
+                signs = word[len(letters):]
+                if signs not in self._signs:
+                    self._signs[signs] = [token.id for token in tokenize(signs)]
+                ids.extend(self._signs[signs])
+            ends.append(len(ids))
+        return np.array(ids, np.uint32), np.array(ends, np.int64)
+
     def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         return np.array(encoded.ids, np.uint32), np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(words)), "right")
@@ -112,10 +168,10 @@ class TextEncoder:
         first = words.offsets.to_numpy()
         found = words.values.dictionary_encode()
         place = found.indices.to_numpy()
-        distinct = found.dictionary.to_pylist()
+        distinct = _strings(found.dictionary)
         if self._spaces_matter:
             heads = found.dictionary.take(pa.array(place[first[:-1]])).dictionary_encode()
-            both = self._numbers([*heads.dictionary.to_pylist(), *(" " + word for word in distinct)])
+            both = self._numbers([*_strings(heads.dictionary), *(" " + word for word in distinct)])
             number = both[len(heads.dictionary):][place]
             number[first[:-1]] = both[heads.indices.to_numpy()]
         else:

@@ -95,11 +95,15 @@ def route_files(orders: DataFrame, now: dt.datetime, cfg: ExportConfig = DEFAULT
     return orders.select("id", file_name_column(now, cfg).alias("file_name"), directory_column(cfg).alias("directory"))
 
 
+def one_line(c: Column) -> Column:
+    """Line feeds to spaces, carriage returns dropped."""
+    # Most texts have neither: replace() hands those on as they are, translate() copies every character.
+    return F.replace(F.replace(c, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(""))
+
+
 def clean_text(c: Column, cfg: ExportConfig = DEFAULT_EXPORT) -> Column:
     """First 254 characters, line feeds to spaces, carriage returns dropped, spaces trimmed."""
-    cut = F.substring(c, 1, cfg.purpose_max_chars)
-    one_line = F.translate(F.translate(cut, "\n", " "), "\r", "")
-    trimmed = F.trim(one_line)
+    trimmed = F.trim(one_line(F.substring(c, 1, cfg.purpose_max_chars)))
     return F.when(trimmed != "", trimmed)
 
 

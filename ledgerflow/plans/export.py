@@ -154,8 +154,7 @@ def rendered_orders(inp: ExportInputs, gates: DataFrame, cfg: ExportConfig) -> D
     to_render = gates.where(F.col("gate").isNull()).select("req_id", "eff_id", "redirected")
     e = to_render.join(inp.orders, F.col("eff_id") == F.col("id"))
     cleaned = prepare.clean_text(F.col("tex"), cfg)
-    raw_one_line = F.translate(F.translate(F.col("tex"), "\n", " "), "\r", "")
-    e = e.withColumn("purpose", F.when(F.col("redirected"), raw_one_line).otherwise(cleaned))
+    e = e.withColumn("purpose", F.when(F.col("redirected"), prepare.one_line(F.col("tex"))).otherwise(cleaned))
     enriched = prepare.enrich_purpose(e.where(~F.col("redirected")), purpose_inputs(inp, e))
     return enriched.unionByName(e.where(F.col("redirected")))
 
@@ -321,15 +320,15 @@ def export_payment_orders(
     """Export the requested orders (default: every order not yet exported)."""
     req = requested if requested is not None else requested_orders(inp.orders)
     ensure_checkpoint_dir(inp.orders.sparkSession)
-    # The rendered orders feed a dozen lookups and the enriched rows feed five layouts.
     # Checkpointing what is read more than once to the shared checkpoint folder keeps every
     # plan small, holds no memory between the steps and lets a job that lost executors
-    # resume from there instead of from the inputs.
+    # resume from there instead of from the inputs. The enriched rows, over a hundred columns
+    # wide, are read once and not kept: they go straight into the documents.
     gates = gate_requests(inp, req, cfg).checkpoint()
     e = rendered_orders(inp, gates, cfg).checkpoint()
     # Conversion to margin links are needed by the enrichment and by the status changes.
     links = fx.attach_margin_orders(inp.orders, inp.order_ops, inp.fx_links, e).checkpoint()
-    j = enrich(inp, e, cfg, now, links).checkpoint()
+    j = enrich(inp, e, cfg, now, links)
     c = {
         "doc_num": F.col("doc_num"),
         "posting_date": F.col("posting_date"),

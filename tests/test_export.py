@@ -161,6 +161,16 @@ def test_golden_cash_document_and_files(spark, workdir):
         assert fh.read() == (GOLDEN_CASH + "\n").encode("cp866")
 
 
+def test_enriched_orders_are_not_stored_on_the_way_to_documents(spark, monkeypatch):
+    inputs, stored = _cash_inputs(spark), []
+    kind = type(inputs.orders)
+    store = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda frame, *args: stored.append(set(frame.columns)) or store(frame, *args))
+    assert [row.text for row in pipeline.export_payment_orders(inputs, NOW).documents.collect()] == [GOLDEN_CASH]
+    assert any("text" in columns for columns in stored)
+    assert not any({"payer_name_norm", "gain_loss_account"} & columns for columns in stored)
+
+
 def test_gates(spark):
     calendar = spark.createDataFrame([(dt.date(2025, 3, 5), dt.date(4012, 12, 31))], "dcomp date, dreal date")
     daily = spark.createDataFrame([("20202810000000000002",)], "account string")

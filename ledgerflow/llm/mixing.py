@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ledgerflow.llm.tables import read_corpus_table, saved
+from ledgerflow.llm.tables import read_corpus_table, release_memory, saved
 
 #: Documents of a source that one window orders, on average; it sets the number of windows, not their content.
 ROWS_PER_WINDOW = 10_000
@@ -57,7 +57,7 @@ def _words(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         rows = max(1, len(part) * COUNTED_BYTES // max(1, part.nbytes))
         counts = [word_counts(part.slice(start, rows)) for start in range(0, len(part), rows)]
         yield pa.array(np.concatenate([np.empty(0, np.int64), *counts]), pa.int64())
-        pa.default_memory_pool().release_unused()  # worker processes live on; what Arrow holds back adds up
+        release_memory()
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most_copies: float) -> DataFrame:

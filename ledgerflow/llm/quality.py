@@ -102,6 +102,7 @@ def _language_passes(languages: list[str]) -> Iterator[list[int]]:
 
 @lru_cache(maxsize=1)
 def _model_files(model: str) -> list[str]:
+    _model_file.cache_clear()  # an earlier model's files are not read again
     files, folder = arrow_file_system(model)
     return sorted(file.path for file in files.get_file_info(pafs.FileSelector(folder)) if file.path.endswith(".parquet") and file.size)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,6 +28,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give what this process has freed back to the system.
+
+    Worker processes live on after their tasks, so what each of them holds back adds up.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library's; others do it by themselves
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that a slice holds about ``max_bytes`` of ``column``, one row at least."""
     for batch in batches:
@@ -35,7 +47,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
         rows = max(1, int(batch.num_rows * max_bytes / max(1, batch.column(column).nbytes)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
-            pa.default_memory_pool().release_unused()  # worker processes live on; what Arrow holds back adds up
+            release_memory()
 
 
 def utf8_values(column: pa.Array) -> list[bytes]:

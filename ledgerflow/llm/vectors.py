@@ -3,8 +3,9 @@
 Vectors of a label are dealt to the clusters of their nearest pivots, several each, so that
 clusters overlap. Each cluster is a shard with a graph of its own: a vector keeps those of
 its nearest neighbours that no other kept neighbour stands in for. The adjacency lists that
-a vector has in different shards are united. A search starts at a shard's medoid, goes
-greedily towards the vector, then widens over all neighbours within range. Every link is
+a vector has in different shards are united. A vector's search starts at itself and widens
+over all neighbours within range; in a part of a large shard that doesn't hold the vector,
+it starts at the medoid and goes greedily towards it first. Every link is
 verified on the exact cosine; a part of the searches is audited against all vectors of the
 shard, and a shard that falls short is compared in full. At last, the links of some vectors
 are audited against all vectors of their label; if links are missing, because their ends
@@ -113,7 +114,16 @@ def search(
             score = np.pad(score, ((0, 0), (0, extra)), constant_values=-np.inf)
             expanded = np.pad(expanded, ((0, 0), (0, extra)), constant_values=True)
         best[active], score[active], expanded[active] = grown
-    q, v = np.concatenate(found_q), np.concatenate(found_v)
+    return widen(vectors, neighbours, queries, np.concatenate(found_q), np.concatenate(found_v), met, least, least)
+
+
+def widen(
+    vectors: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, q: np.ndarray, v: np.ndarray, met: np.ndarray, least: float, reach: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs (q, v) and those with a cosine of ``least`` or more that the graph leads to from them.
+
+    The way there may pass vectors with a cosine of ``reach``. ``met`` marks the vectors each query has seen.
+    """
     edge = (q, v)
     while len(edge[0]):
         near = neighbours[edge[1]]
@@ -123,12 +133,24 @@ def search(
         new = ~met[from_q, near]
         from_q, near = from_q[new], near[new]
         met[from_q, near] = True
-        inside = np.concatenate([np.einsum("nd,nd->n", queries[from_q[i : i + 100_000]], vectors[near[i : i + 100_000]]) for i in range(0, len(near), 100_000)] or [np.empty(0)]) >= least
-        edge = (from_q[inside], near[inside])
-        q, v = np.append(q, edge[0]), np.append(v, edge[1])
+        cosine = np.concatenate([np.einsum("nd,nd->n", queries[from_q[i : i + 100_000]], vectors[near[i : i + 100_000]]) for i in range(0, len(near), 100_000)] or [np.empty(0)])
+        edge = (from_q[cosine >= reach], near[cosine >= reach])
+        q, v = np.append(q, from_q[cosine >= least]), np.append(v, near[cosine >= least])
     return q, v
 
 
+def search_from(vectors: np.ndarray, neighbours: np.ndarray, own: np.ndarray, least: float, alpha: float) -> tuple[np.ndarray, np.ndarray]:
+    """``search`` for vectors of the graph, given by their places in it.
+
+    A vector's nearest ones are its neighbours, or neighbours of these, so no way to it has to
+    be found. The ways between vectors in range may lead ``alpha`` times as far out.
+    """
+    rows = np.arange(len(own))
+    met = np.zeros((len(own), len(vectors) + 1), bool)
+    met[:, -1] = met[rows, own] = True  # the last stands for no neighbour
+    return widen(vectors, neighbours, vectors[own], rows, own, met, least, min(least, 1 - alpha**2 * (1 - least)))
+
+
 def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
@@ -194,10 +216,15 @@ def _shard_links(settings: GraphSettings, least: float):
         ids = np.unique(np.append(nodes, asked["node"]))
         index_at, asked_at = np.searchsorted(ids, nodes), np.searchsorted(ids, asked["node"])
         homes_q, homes_v = _homes(asked["shards"], settings.overlap), _homes(index["shards"], settings.overlap)
+        own = order[np.minimum(np.searchsorted(nodes[order], asked["node"]), len(nodes) - 1)]
+        in_graph = (nodes[own] == asked["node"]).all()
         copies, links, root = index["copies"].to_numpy(np.float64), np.zeros(len(ids)), np.arange(len(ids))
         for first in range(0, len(queries), 256):
             some = queries[first : first + 256]
-            q, v = search(vectors, neighbours, some, start, settings.pool, least - 1e-9)
+            if in_graph:
+                q, v = search_from(vectors, neighbours, own[first : first + 256], least - 1e-9, settings.alpha)
+            else:
+                q, v = search(vectors, neighbours, some, start, settings.pool, least - 1e-9)
             audited = np.arange(0, len(some), settings.audit_every)
             if (q % settings.audit_every == 0).sum() < settings.least_recall * (some[audited] @ vectors.T >= least).sum():
                 q, v = np.nonzero(some @ vectors.T >= least - 1e-9)

@@ -8,6 +8,7 @@ import json
 import time
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerflow.llm import chat, html_text, vectors, warc
@@ -154,3 +155,18 @@ def test_vectors_are_compared_in_full_if_more_clusters_find_no_more_links(spark,
     found = {row.vec_id: row.n_links for row in vectors.link_vectors(frame, settings=vectors.GraphSettings(shard_rows=8, overlap=1, pool=4, degree=2)).collect()}
     linked = (np.cos(angles[:, None] - angles) >= 0.98) & (np.arange(120)[:, None] % 2 == np.arange(120) % 2)
     assert found == {i: int(linked[i].sum()) - 1 for i in range(120)}
+
+
+def test_a_vector_finds_its_links_in_the_graph_from_itself():
+    random = np.random.default_rng(5)
+    centres = np.repeat(random.normal(size=(40, 16)), 15, axis=0)
+    units = centres + random.normal(size=centres.shape) * 0.12
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    graph = vectors._shard_graph(vectors.GraphSettings())(pd.DataFrame({"node": range(len(units)), "unit": list(units)}))
+    neighbours = np.full((len(units), max(map(len, graph["near"]))), len(units))
+    for place, near in enumerate(graph["near"]):
+        neighbours[place, : len(near)] = near
+    q, v = vectors.search_from(units, neighbours, np.arange(len(units)), 0.98, 1.2)
+    found, there = set(zip(q.tolist(), v.tolist())), set(zip(*map(np.ndarray.tolist, np.nonzero(units @ units.T >= 0.98))))
+    assert len(there) > 2 * len(units) and found <= there and len(found) == len(q)
+    assert len(found) >= 0.98 * len(there)

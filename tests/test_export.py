@@ -303,3 +303,8 @@ def test_files_are_reported_once_per_batch_of_documents(tmp_path):
     assert len(reported) == 3  # the last file is complete when no document follows
     assert pd.concat(reported)["file_name"].tolist() == docs["file_name"].tolist()
     assert sorted(file.name for file in (tmp_path / "A").iterdir()) == docs["file_name"].tolist()
+
+
+def test_every_character_is_written_as_the_code_page_has_it():
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x11000)]))
+    assert export_files.encode_document(text) == (text + "\n").encode("cp866", errors="replace")

@@ -1,9 +1,9 @@
 """The five export layouts as ordered field lists, and their rendering to document text.
 
 A document is ``array<struct<tag, value>>`` in output order (a map would lose the
-order), built from columns of the enriched order row. Optional fields are marked
-with a presence flag and dropped with ``filter``; note lines come from the purpose
-chunks with ``transform``. Rendering is ``transform`` + ``array_join``: all of it is
+order), built from columns of the enriched order row. An optional field is an array of
+one or none among those that are joined; note lines come from the purpose chunks with
+``transform``. Rendering is ``transform`` + ``array_join``: all of it is
 JVM-side and per row, with no shuffle.
 """
 
@@ -27,32 +27,46 @@ END = "%END"
 PLAN = "Новый план"
 AREA = "Баланс"
 
-FIELD = "struct<tag:string,value:string,show:boolean>"
+FIELDS = "array<struct<tag:string,value:string>>"
 
 
-def fld(tag: str, value: Column | str | None, show: Column | bool = True) -> Column:
-    """One field; a NULL value still prints its tag, ``show`` false drops the field."""
+def fld(tag: str, value: Column | str | None, show: Column | None = None) -> tuple[Column, Column | None]:
+    """One field, and when it is there; a NULL value still prints its tag, ``show`` false or NULL drops the field."""
     if value is None:
         v = F.lit(None).cast("string")
     elif isinstance(value, str):
         v = F.lit(value)
     else:
         v = value.cast("string")
-    s = show if isinstance(show, Column) else F.lit(show)
-    return F.struct(F.lit(tag).alias("tag"), v.alias("value"), F.coalesce(s, F.lit(False)).alias("show"))
-
-
-def fields(*items: Column) -> Column:
-    return F.array(*items)
+    return F.struct(F.lit(tag).alias("tag"), v.alias("value")), show
+
+
+def fields(*items: tuple[Column, Column | None]) -> Column:
+    """The fields that are there, in order.
+
+    Each optional field is an array of one or none. Dropping fields with ``filter`` instead
+    would keep the whole document's expressions out of Spark's generated code.
+    """
+    parts: list[Column] = []
+    always: list[Column] = []
+    for field, show in items:
+        if show is None:
+            always.append(field)
+            continue
+        if always:
+            parts.append(F.array(*always))
+        parts.append(F.when(show, F.array(field)).otherwise(F.array().cast(FIELDS)))
+        always = []
+    if always:
+        parts.append(F.array(*always))
+    return F.concat(*parts)
 
 
 def note_lines(chunks: Column) -> Column:
     """ПРИМ1, ПРИМ2, ... fields from the purpose chunks."""
     return F.transform(
         chunks,
-        lambda x, i: F.struct(
-            F.concat(F.lit("ПРИМ"), (i + 1).cast("string")).alias("tag"), x.alias("value"), F.lit(True).alias("show")
-        ),
+        lambda x, i: F.struct(F.concat(F.lit("ПРИМ"), (i + 1).cast("string")).alias("tag"), x.alias("value")),
     )
 
 
@@ -227,16 +241,9 @@ def off_balance_fields(c: dict[str, Column]) -> Column:
     return F.concat(head, note_lines(c["chunks"]))
 
 
-def visible(arr: Column) -> Column:
-    """Drop fields whose presence flag is false and keep (tag, value)."""
-    return F.transform(
-        F.filter(arr, lambda x: x["show"]), lambda x: F.struct(x["tag"].alias("tag"), x["value"].alias("value"))
-    )
-
-
 def document_fields(kind: Column, c: dict[str, Column], cfg: ExportConfig = DEFAULT_EXPORT) -> Column:
     """The field list of the order's layout; NULL for an order of no layout."""
-    return visible(
+    return (
         F.when(kind == "cash", cash_fields(c))
         .when(kind == "interbank", interbank_fields(c))
         .when(kind == "conversion", conversion_fields(c, cfg))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import ExportConfig
 from ledgerflow.functions.text import decimal_text
-from ledgerflow.operators.export import fx, interbank, internal, prepare
+from ledgerflow.operators.export import fx, interbank, internal, layouts, prepare
 from ledgerflow.plans import export as pipeline
 from ledgerflow.sources import export_files
 
@@ -308,3 +308,14 @@ def test_files_are_reported_once_per_batch_of_documents(tmp_path):
 def test_every_character_is_written_as_the_code_page_has_it():
     text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x11000)]))
     assert export_files.encode_document(text) == (text + "\n").encode("cp866", errors="replace")
+
+
+def test_optional_fields_are_left_out_in_place(spark):
+    rows = spark.createDataFrame([(1, True, "a"), (2, False, "b"), (3, None, None)], "id int, shown boolean, value string")
+    shown = layouts.fields(layouts.fld("X", F.col("value")), layouts.fld("Y", "y", F.col("shown")), layouts.fld("Z", None))
+    got = {r.id: [tuple(f) for f in r.fields] for r in rows.select("id", shown.alias("fields")).collect()}
+    assert got == {
+        1: [("X", "a"), ("Y", "y"), ("Z", None)],
+        2: [("X", "b"), ("Z", None)],
+        3: [("X", None), ("Z", None)],
+    }
